@@ -94,18 +94,21 @@ def categorize_reasons(df: DataFrame, text_column: str = "reason_for_recall") ->
     return df.withColumn("reason_category", reason_category(text_column))
 
 
-def clean_recalls(raw: DataFrame) -> DataFrame:
-    """The recalls fact: one row per raw row, repeats kept, 20 columns in order."""
-    df = raw.select(
-        *[c for c in raw.columns if c in set(RECALLS_COLUMNS) | {"state", "reason_for_recall"}]
-    )
+def clean_recalls(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The recalls fact: one row per raw row, repeats kept, 20 columns in order.
+
+    ``keep`` names extra input columns (such as page lineage) carried through
+    unchanged after the 20 recalls columns.
+    """
+    wanted = set(RECALLS_COLUMNS) | {"state", "reason_for_recall"} | set(keep)
+    df = raw.select(*[c for c in raw.columns if c in wanted])
     df = apply_known_fixes(df)
     df = parse_dates(df)
     df = normalize_state(df)
     df = recode_voluntary(df)
     df = categorize_reasons(df)
     df = df.withColumn("event_id", event_id_as_long("event_id"))
-    return df.select(*RECALLS_COLUMNS)
+    return df.select(*RECALLS_COLUMNS, *keep)
 
 
 def cleaning_report(raw: DataFrame, recalls: DataFrame) -> DataFrame:
