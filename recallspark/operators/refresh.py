@@ -5,7 +5,7 @@ A recall number can arrive many times: whole pages landed twice, records seen
 again at another position, and revised copies. The current copy of a recall
 is chosen by one ordering key, highest wins:
 
-``(tier, fetched_at, page_name, page_pos)``
+``(tier, fetched_at, page_name, page_pos, content)``
 
 where the tier puts every refresh-page copy above every base copy. Choosing is
 a single ``groupBy('recall_number')`` with ``max_by`` over that key, partially
@@ -42,8 +42,10 @@ def _versions(base_raw: DataFrame, page_records: DataFrame) -> DataFrame:
 
 
 def _current(versions: DataFrame) -> DataFrame:
-    key = F.struct("_tier", "_fetched", "_page", "_pos")
+    # Copies tied on the whole lineage key are told apart by their content, so
+    # the choice never depends on the order rows arrive in.
     row = F.struct(*RECALLS_COLUMNS, "_tier")
+    key = F.struct("_tier", "_fetched", "_page", "_pos", F.struct(*RECALLS_COLUMNS).alias("_content"))
     return versions.groupBy("recall_number").agg(F.max_by(row, key).alias("_c")).select("_c.*")
 
 
