@@ -1,0 +1,29 @@
+"""A scripted, in-process stand-in for the enforcement API (made up for tests).
+
+Option ``script`` maps a year to the number of records it holds, or to an HTTP
+status that every request for that year returns. Option ``log`` names a folder
+where each request is recorded as an empty file, so tests can count fetches.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+import uuid
+
+
+class ScriptedApi:
+    def __init__(self, options):
+        self.script = json.loads(options["script"])
+        self.log = options.get("log")
+
+    def fetch(self, year: int, skip: int, limit: int) -> tuple[int, str]:
+        if self.log:
+            open(os.path.join(self.log, f"{year}-{skip}-{uuid.uuid4().hex}"), "w").close()
+        spec = self.script.get(str(year), 0)
+        if isinstance(spec, str):
+            return int(spec), '{"error": "scripted"}'
+        records = [{"recall_number": f"F-{year}-{i}"} for i in range(skip, min(skip + limit, spec))]
+        if not records and skip == 0:
+            return 404, '{"error": {"code": "NOT_FOUND"}}'
+        return 200, json.dumps({"meta": {"results": {"skip": skip, "limit": limit, "total": spec}}, "results": records})
