@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recallspark.operators import summaries as S
+from recallspark.operators.rollup import build_recall_events
 from recallspark.plans import tables
+from recallspark.plans.workspace import shared_root
 
 # Inclusive initiation-date range used by the date-range selection job.
 DATE_RANGE_LO = "2015-01-01"
@@ -83,8 +85,22 @@ def state_resolution_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     return S.state_resolution_box_stats(tables.recalls(spark, folder))
 
 
+# Columns of the recalls fact that the dashboard panels read.
+PANEL_COLUMNS = (
+    "recall_number", "event_id", "status", "classification", "voluntary_mandated", "reason_category",
+    "recalling_firm", "state", "country", "recall_initiation_date", "report_date", "termination_date",
+)
+
+
 def build_dashboard_payload(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard's single nested document, with the latest pull's date."""
-    return S.dashboard_payload(
-        tables.recalls(spark, folder), tables.recall_events(spark, folder), tables.pulls(spark, folder)
-    )
+    """The dashboard's single nested document, with the latest pull's date.
+
+    A dozen panels read the same facts, so the narrow projection they need is
+    cleaned once and checkpointed to the shared folder (a reliable checkpoint:
+    lost executors re-read it rather than recompute), then every panel and the
+    event rollup fan out from it.
+    """
+    shared_root(spark)
+    recalls = tables.recalls(spark, folder).select(*PANEL_COLUMNS).checkpoint(eager=True)
+    events = build_recall_events(recalls).checkpoint(eager=True)
+    return S.dashboard_payload(recalls, events, tables.pulls(spark, folder))
