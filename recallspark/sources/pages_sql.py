@@ -16,7 +16,7 @@ WHERE http_status = 200 AND json_valid(body) AND json_type(body, '$.results') =
 """
 
 PAGE_RECORDS_SQL = f"""
-SELECT page_name, pull_id::BIGINT AS pull_id, fetched_at, (u.i - 1)::INTEGER AS page_pos,
+SELECT page_name, pull_id::BIGINT AS pull_id, timezone('UTC', fetched_at) AS fetched_at, (u.i - 1)::INTEGER AS page_pos,
        {", ".join(f"u.r.{f} AS {f}" for f in RAW_RECORD_FIELDS)}
 FROM ({READABLE_PAGES_SQL}) p,
      LATERAL (SELECT unnest(p.results) AS r, unnest(range(1, len(p.results) + 1)) AS i) u
@@ -26,7 +26,8 @@ INGEST_RECALL_PAGES_SQL = PAGE_RECORDS_SQL
 
 PULL_MANIFEST_SUMMARY_SQL = f"""
 WITH r AS ({READABLE_PAGES_SQL}),
-a AS (SELECT pull_id, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+a AS (SELECT pull_id, timezone('UTC', min(fetched_at)) AS first_fetched_at,
+             timezone('UTC', max(fetched_at)) AS last_fetched_at
       FROM recall_pages GROUP BY pull_id),
 g AS (SELECT pull_id, list_sort(list(DISTINCT page_name)) AS pages, sum(len(results))::BIGINT AS records
       FROM r GROUP BY pull_id)
