@@ -21,7 +21,7 @@ KEY_COLUMNS: tuple[str, ...] = ("recall_number", "event_id")
 CONSISTENCY_COLUMNS: tuple[str, ...] = (
     "recalling_firm", "state", "country", "voluntary_mandated", "classification", "reason_category",
 )
-# The date column profiled in raw-date reports, in the order they are listed.
+# Raw date columns profiled for empty text and NULLs, in report order.
 PROFILED_DATE_COLUMNS: tuple[str, ...] = (
     "recall_initiation_date", "center_classification_date", "termination_date", "report_date",
 )
