@@ -27,6 +27,13 @@ def schema(names: Iterable[str]) -> str:
     return "slot int, kind int, " + ", ".join(f"{n} binary" for n in names)
 
 
+def _planes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each row's values with all first bytes first, then all second bytes, ...:
+    the high bytes of sorted ids and of small numbers then compress away."""
+    single = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
+    return pa.array([single[a:b].T.tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
+
+
 def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     offsets = (bounds * values.itemsize).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
@@ -40,7 +47,7 @@ def scatter(slot: np.ndarray, columns: Mapping[str, np.ndarray], kind: int = 0,
     ordered = slot[order]
     bounds = np.concatenate((np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(slot) else np.zeros(0, np.int64), [len(slot)]))
     rows = len(bounds) - 1
-    out = {k: _binary(v[order], bounds) for k, v in columns.items()}
+    out = {k: _planes(v[order], bounds) for k, v in columns.items()}
     if ragged:
         name, values, counts = ragged
         starts = np.concatenate(([0], np.cumsum(counts)))
@@ -61,7 +68,17 @@ def runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def gather(table: pa.Table, kind: int, types: Mapping[str, type]) -> dict[str, np.ndarray]:
     """The packed columns of all rows of a kind, end to end."""
     picked = table.filter(pc.equal(table["kind"], kind))
-    return {k: np.frombuffer(b"".join(x.as_py() for x in picked[k]), t) for k, t in types.items()}
+    out = {}
+    for k, t in types.items():
+        size = np.dtype(t).itemsize
+        parts = [np.frombuffer(x.as_py(), np.uint8).reshape(size, -1).T for x in picked[k]]
+        out[k] = np.concatenate([np.zeros((0, size), np.uint8), *parts]).view(t).ravel()
+    return out
+
+
+def gather_ragged(table: pa.Table, kind: int, name: str, dtype: np.dtype) -> np.ndarray:
+    """The values of a ragged column of all rows of a kind, end to end."""
+    return np.frombuffer(b"".join(x.as_py() for x in table.filter(pc.equal(table["kind"], kind))[name]), dtype)
 
 
 def whole(batches: Iterable[pa.RecordBatch]) -> pa.Table | None:

@@ -30,12 +30,14 @@ from pyspark.sql import functions as F
 
 from recallspark.llm.anchors import passages
 from recallspark.llm.hashing import BASE, SpanHash, mix, text_batches
-from recallspark.llm.packed import dealt, gather, runs, scatter, schema, slot_of, slots, whole
+from recallspark.llm.packed import dealt, gather, gather_ragged, runs, scatter, schema, slot_of, slots, whole
 
 #: Different passages of one anchor that are compared in one piece.
 CROWD = 256
+#: Bits kept of an anchor: enough to tell apart those of 100 TB, and two bytes less to shuffle.
+ANCHOR_BITS = np.uint64(2**48 - 1)
 
-PASSAGE = {"doc": np.int64, "anchor": np.uint64, "content": np.uint64, "start": np.uint32, "end": np.uint32}
+PASSAGE = {"doc": np.int64, "anchor": np.uint64, "content": np.uint64, "start": np.uint32, "length": np.uint32}
 SPAN = {"doc": np.int64, "start": np.uint32, "end": np.uint32}
 OPEN = SPAN | {"anchor": np.uint64, "crowd": np.uint8}
 CUT = SPAN | {"anchor": np.uint64}
@@ -96,19 +98,24 @@ def repeated_spans(docs: DataFrame, size: int, gram: int, read: Reader, compare:
             ids = batch.column("id").fill_null(0).to_numpy()
             p = passages(spread(tokens), first, size, gram)
             mine = known[p.text]
-            found, at, first_doc = earliest({"doc": ids[p.text][mine], "anchor": p.anchor[mine], "content": p.content[mine],
+            found, at, first_doc = earliest({"doc": ids[p.text][mine], "anchor": p.anchor[mine] & ANCHOR_BITS, "content": p.content[mine],
                                              "start": p.start[mine].astype(np.uint32), "end": p.end[mine].astype(np.uint32)})
             later = found["doc"] > first_doc
-            rest = {k: v[~later] for k, v in found.items()}
+            rest = found | {"length": found["end"] - found["start"]}
+            keep = np.flatnonzero(~later)
+            keep = keep[np.argsort(found["doc"][keep], kind="stable")]
+            rest = {k: rest[k][keep] for k in PASSAGE}
             yield scatter(slot_of(rest["anchor"], n), rest, PLACES)
             gone = dict(zip(SPAN, merged(*(found[k][later] for k in SPAN)), strict=True))
-            yield scatter(slot_of(gone["doc"], n), {k: gone[k].astype(t) for k, t in SPAN.items()}, REMOVED, names=PASSAGE)
+            yield scatter(slot_of(gone["doc"], n), {"doc": gone["doc"], "start": gone["start"].astype(np.uint32), "length": (gone["end"] - gone["start"]).astype(np.uint32)},
+                          REMOVED, names=PASSAGE)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (table := whole(batches)) is None:
             return
-        known = gather(table, REMOVED, SPAN)
-        found, at, first_doc = earliest(gather(table, PLACES, PASSAGE))
+        known, found = (rows | {"end": rows["start"] + rows["length"]} for rows in
+                        (gather(table, REMOVED, {k: PASSAGE[k] for k in ("doc", "start", "length")}), gather(table, PLACES, PASSAGE)))
+        found, at, first_doc = earliest(found)
         later = found["doc"] > first_doc
         gone = {k: np.concatenate((known[k], found[k][later])) for k in SPAN}
         yield scatter(slot_of(gone["doc"], n), gone, REMOVED, names=OPEN)
@@ -168,7 +175,7 @@ def repeated_spans(docs: DataFrame, size: int, gram: int, read: Reader, compare:
         windows, _, first_doc = earliest(windows | {"content": windows["anchor"]})
         gone.append({k: windows[k][windows["doc"] > first_doc] for k in SPAN})
         open_ = gather(table, PLACES, CUT)
-        tokens = gather(table, PLACES, {"tokens": width})["tokens"]
+        tokens = gather_ragged(table, PLACES, "tokens", width)
         order, length = np.lexsort((open_["doc"], open_["anchor"])), (open_["end"] - open_["start"]).astype(np.int64)
         begin = np.cumsum(length) - length
         tokens = tokens[runs(begin[order], length[order])]
