@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recallspark.llm.fingerprints import edited_fingerprints
+from recallspark.llm.mixing import mix_sources
 from recallspark.llm.substrings import removed_passages
 from recallspark.llm.suffixes import removed_strings
 
@@ -20,3 +22,13 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated 50-byte strings removed from all documents."""
     return removed_strings(table(spark, folder, "documents"))
+
+
+def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources by weight takes from each document."""
+    return mix_sources(table(spark, folder, "documents")).drop("source")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of an edited copy of each."""
+    return edited_fingerprints(table(spark, folder, "documents"))
