@@ -77,10 +77,12 @@ class Words:
         return SpanHash(table[self.data]).of(self.starts, self.ends)
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words are runs of bytes other than space and the controls 9 to 13."""
-    inside = np.ones(256, bool)
-    inside[[9, 10, 11, 12, 13, 32]] = False
+def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray | None = None) -> Words:
+    """Words are runs of bytes other than space and the controls 9 to 13, or of
+    the bytes that ``inside`` marks."""
+    if inside is None:
+        inside = np.ones(256, bool)
+        inside[[9, 10, 11, 12, 13, 32]] = False
     word = np.concatenate(([False], inside[data], [False]))
     # A text boundary ends a word although no byte stands there.
     edge = np.zeros(len(data) + 1, bool)

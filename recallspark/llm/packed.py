@@ -12,15 +12,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recallspark.llm.hashing import mix
 
 
 def slots(spark: SparkSession) -> int:
-    """How many slots values are dealt to: several for each shuffle partition,
-    so that partitions are even. spark.sql.shuffle.partitions sets the size of
-    a task, as everywhere in Spark."""
-    return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many slots values are dealt to: one for each shuffle partition.
+    spark.sql.shuffle.partitions sets the size of a task, as everywhere in Spark."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def schema(names: Iterable[str]) -> str:
@@ -88,7 +88,8 @@ def whole(batches: Iterable[pa.RecordBatch]) -> pa.Table | None:
 
 
 def dealt(df: DataFrame) -> DataFrame:
-    return df.repartition("slot")
+    """Bring the rows of each slot together in a partition of their own."""
+    return df.repartitionById(slots(df.sparkSession), F.col("slot"))
 
 
 def slot_of(values: np.ndarray, n: int) -> np.ndarray:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from recallspark.llm.byte_bpe import round_trip
 from recallspark.llm.fingerprints import edited_fingerprints
 from recallspark.llm.mixing import mix_sources
+from recallspark.llm.similar import similar_groups
 from recallspark.llm.substrings import removed_passages
 from recallspark.llm.suffixes import removed_strings
+from recallspark.llm.toxicity import toxicity_scores
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +37,19 @@ def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents and of an edited copy of each."""
     return edited_fingerprints(table(spark, folder, "documents"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents encoded as token ids and decoded again. The vocabulary lies
+    in the folder that the environment variable TOKENIZER_DIR names."""
+    return round_trip(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity scores of all documents."""
+    return toxicity_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near copies among all documents."""
+    return similar_groups(table(spark, folder, "documents"))
