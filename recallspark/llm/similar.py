@@ -97,7 +97,9 @@ def linked(shingles: np.ndarray, first: np.ndarray, docs: np.ndarray) -> np.ndar
     """The least document that each of a tile's documents is linked with, over others or directly."""
     label, size = np.full(len(docs), -1), np.diff(first)
     names = np.unique(shingles, return_inverse=True)[1]
-    seen = np.zeros(names.max(initial=-1) + 1, bool)
+    holders = np.repeat(np.arange(len(docs)), size)[np.argsort(names, kind="stable")]
+    held = np.bincount(names)
+    begin, seen = np.cumsum(held) - held, np.zeros(len(held), bool)
     rest = np.argsort(docs, kind="stable")
     while len(rest):
         queue, start = [rest[0]], rest[0]
@@ -108,13 +110,19 @@ def linked(shingles: np.ndarray, first: np.ndarray, docs: np.ndarray) -> np.ndar
             near = rest[may_link(size[rest], size[here])]
             if not len(near) or not len(mine):
                 continue
-            seen[mine] = True
-            common = np.add.reduceat(seen[names[runs(first[near], size[near])]], np.cumsum(size[near]) - size[near], dtype=np.int64)
-            seen[mine] = False
+            if held[mine].sum() < size[near].sum():
+                # Few texts hold these shingles: count them by text.
+                near, common = np.unique(holders[runs(begin[mine], held[mine])], return_counts=True)
+                near, common = near[label[near] < 0], common[label[near] < 0]
+            else:
+                seen[mine] = True
+                common = np.add.reduceat(seen[names[runs(first[near], size[near])]], np.cumsum(size[near]) - size[near], dtype=np.int64)
+                seen[mine] = False
             found = near[may_link(size[near], size[here], common)]
-            label[found] = start
-            queue += found.tolist()
-            rest = rest[label[rest] < 0]
+            if len(found):
+                label[found] = start
+                queue += found.tolist()
+                rest = rest[label[rest] < 0]
     return docs[label]
 
 
@@ -188,25 +196,41 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays([pa.array(pairs["doc"][fit]), pa.array(pairs["other"][fit])], ["a", "b"])
 
     def gather_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send sets to their tiles: none for a document without a tile, one for equal sets of a batch."""
         for batch, data, offsets in text_batches(batches):
             shingles, first = shingle_sets(data, offsets)
-            tile = batch.column("component").to_numpy()
-            yield scatter(slot_of(tile, n), {"doc": batch.column("id").to_numpy(), "other": tile, "size": np.diff(first).astype(np.uint32)}, ragged=("shingles", shingles, np.diff(first)), names=tiles)
+            doc, size, alone = batch.column("id").to_numpy(), np.diff(first), ~batch.column("component").is_valid().to_numpy(zero_copy_only=False)
+            tile = np.where(alone, doc, batch.column("component").fill_null(0).to_numpy())
+            content = SpanHash(shingles).of(first[:-1], first[1:])
+            sent = np.zeros(len(doc), np.int64)
+            once = np.unique(content, return_index=True)[1]
+            sent[once] = np.where(alone, 0, size)[once]
+            # An equal text without a tile can't stand for one that has a tile: equal sets share theirs.
+            yield scatter(slot_of(tile, n), {"doc": doc, "tile": tile, "size": size.astype(np.uint32), "sent": sent.astype(np.uint32), "content": content},
+                          ragged=("shingles", shingles[runs(first[:-1], sent)], sent), names=tiles)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (table := whole(batches)) is not None:
-            rows = gather(table, 0, {k: ROW[k] for k in ("doc", "other", "size")})
-            shingles, size = gather_ragged(table, 0, "shingles", np.dtype(np.uint64)), rows["size"].astype(np.int64)
-            begin, order = np.cumsum(size) - size, np.argsort(rows["other"], kind="stable")
-            at = heads(rows["other"][order])
-            group = rows["doc"].copy()
-            for members in np.split(order, at[1:]):
+            rows = gather(table, 0, {"doc": np.int64, "tile": np.int64, "size": np.uint32, "sent": np.uint32, "content": np.uint64})
+            shingles, sent = gather_ragged(table, 0, "shingles", np.dtype(np.uint64)), rows["sent"].astype(np.int64)
+            begin = np.cumsum(sent) - sent
+            order = np.lexsort((-sent, rows["content"], rows["tile"]))
+            at = heads(rows["tile"][order], rows["content"][order])
+            count = np.diff(np.append(at, len(order)))
+            # Of equal sets, the first has the shingles, and the least id speaks for all.
+            holder, least = order[at], np.minimum.reduceat(rows["doc"][order], at)
+            group, tile = least.copy(), rows["tile"][holder]
+            for members in np.split(np.arange(len(at)), heads(tile)[1:]):
                 if len(members) > 1:
-                    group[members] = linked(shingles[runs(begin[members], size[members])], np.append(0, np.cumsum(size[members])), rows["doc"][members])
-            yield pa.RecordBatch.from_arrays([pa.array(rows["doc"]), pa.array(size), pa.array(group)], ["id", "n_shingles", "component_id"])
-
-    tiles = ("doc", "other", "size", "shingles")
+                    some = holder[members]
+                    group[members] = linked(shingles[runs(begin[some], sent[some])], np.append(0, np.cumsum(sent[some])), least[members])
+            found = np.empty(len(order), np.int64)
+            found[order] = np.repeat(group, count)
+            found = np.where(rows["size"] > 0, found, rows["doc"])
+            yield pa.RecordBatch.from_arrays([pa.array(rows["doc"]), pa.array(rows["size"].astype(np.int64)), pa.array(found)], ["id", "n_shingles", "component_id"])
+
+    tiles = ("doc", "tile", "size", "sent", "content", "shingles")
     met = dealt(given.mapInArrow(read, schema(ROW))).mapInArrow(propose, schema(ROW))
     edges = dealt(dealt(met).mapInArrow(attach, schema(ROW))).mapInArrow(bound, "a long, b long")
-    tiled = given.join(components(edges), "id", "left").select("id", "text", F.coalesce("component", "id").alias("component"))
+    tiled = given.join(components(edges), "id", "left").select("id", "text", "component")
     return dealt(tiled.mapInArrow(gather_tiles, schema(tiles))).mapInArrow(link, "id long, n_shingles long, component_id long").withColumnRenamed("id", id_col)
