@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recallspark.llm.byte_bpe import round_trip
 from recallspark.llm.fingerprints import edited_fingerprints
+from recallspark.llm.main_text import page_texts
 from recallspark.llm.mixing import mix_sources
+from recallspark.llm.products import top_products
 from recallspark.llm.similar import similar_groups
 from recallspark.llm.substrings import removed_passages
 from recallspark.llm.suffixes import removed_strings
@@ -53,3 +56,13 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near copies among all documents."""
     return similar_groups(table(spark, folder, "documents"))
+
+
+def top_k_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest products of every twentieth vector with all others."""
+    return top_products(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of all web pages."""
+    return page_texts(table(spark, folder, "pages"))
