@@ -25,7 +25,8 @@ from recallspark.llm.repeats import heads
 from recallspark.plans.workspace import shared_root
 
 SHINGLE = 5
-BITS = 1024
+#: Wide enough to tell texts of some 10,000 words apart; the empty bytes of short ones compress away.
+BITS = 8192
 #: Groups up to this size are proposed pair by pair; larger ones by neighbours and a common member.
 SMALL = 32
 SHINGLES, PAIRS, MAPS = 0, 1, 2
