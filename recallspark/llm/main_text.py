@@ -31,6 +31,7 @@ HINT = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(?:ads?|advert\w*|ba
 LABELLED = np.array([
     # Articles: headings, long and short paragraphs, lists of links in the text.
     (9, 0, 14, 0, 120, 0, 0, 1, 1), (120, 0, 9, 0, 80, 0, 0, 1, 1), (2, 0, 80, 0, 45, 0, 0, 1, 1), (1, 0, 30, 0, 12, 0, 0, 1, 1),
+    (3, 0, 1, 1, 3, 0, 0, 1, 1), (7, 0, 2, 1, 90, 0, 0, 1, 1), (1, 0, 1, 1, 1, 0, 0, 1, 1), (5, 0, 60, 0, 1, 1, 0, 1, 1),
     (45, .1, 2, 0, 60, 0, 0, 1, 1), (12, .5, 60, 0, 9, 1, 0, 1, 1), (3, 1, 40, 0, 50, 0, 0, 1, 1), (70, 0, 12, 0, 10, .2, 0, 1, 1),
     # Asides, inside and outside articles.
     (1, 1, 0, 0, 1, 1, 1, 0, 0), (1, 1, 1, 1, 1, 1, 1, 0, 0), (8, 0, 1, 1, 9, 0, 1, 0, 0), (14, 0, 70, 0, 0, 0, 1, 0, 0), (60, 0, 9, 0, 5, 0, 1, 0, 0),
