@@ -83,13 +83,13 @@ def state_cleaning_audit(raw: DataFrame) -> DataFrame:
 def residual_reason_terms(recalls: DataFrame, k: int = 50, min_letters: int = 3) -> DataFrame:
     """The ``k`` words found in the most residual-category reasons.
 
-    Words are maximal runs of Unicode letters of the lower-cased text; each
+    Words are maximal runs of Unicode letters, then lower-cased; each
     reason counts a word once. Counting runs as a partially aggregated
     groupBy on the word, so frequent words never gather their rows in one task.
     """
     words = F.array_distinct(
         F.filter(
-            F.regexp_extract_all(F.lower("reason_for_recall"), F.lit(r"(\p{L}+)"), 1),
+            F.transform(F.regexp_extract_all("reason_for_recall", F.lit(r"(\p{L}+)"), 1), F.lower),
             lambda w: F.length(w) >= F.lit(min_letters),
         )
     )

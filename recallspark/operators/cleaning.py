@@ -54,7 +54,7 @@ def event_id_as_long(text: Column | str) -> Column:
     """Event id text as a base-10 integer; surrounding spaces and leading zeros
     are allowed, anything else (empty, letters, overflow) gives NULL."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.rlike("^ *[+-]?[0-9]+ *$"), F.trim(c).try_cast("long"))
+    return F.when(c.rlike(r"^ *[+-]?[0-9]+ *\z"), F.trim(c).try_cast("long"))
 
 
 def normalize_state(

@@ -32,7 +32,7 @@ def firm_key(firm: F.Column) -> F.Column:
     return F.when(k != F.lit(""), k)
 
 
-def firm_event_clusters(recalls: DataFrame, max_rounds: int = 64) -> DataFrame:
+def firm_event_clusters(recalls: DataFrame) -> DataFrame:
     """One row per event: event_id, cluster_id (smallest event_id of its
     cluster) and cluster_events (events in the cluster)."""
     spark = recalls.sparkSession
@@ -46,7 +46,7 @@ def firm_event_clusters(recalls: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
     labels = keyed.select("event_id").distinct().withColumn("label", F.col("event_id")).checkpoint()
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).collect()[0][0]
-    for _ in range(max_rounds):
+    while True:
         firm_label = edges.join(labels, "event_id").groupBy("firm").agg(F.min("label").alias("fl"))
         via_firm = edges.join(firm_label, "firm").groupBy("event_id").agg(F.min("fl").alias("nl"))
         stepped = labels.join(via_firm, "event_id", "left").select(
@@ -64,7 +64,6 @@ def firm_event_clusters(recalls: DataFrame, max_rounds: int = 64) -> DataFrame:
                 "event_id", F.col("label").alias("cluster_id"), "cluster_events"
             )
         total = new_total
-    raise RuntimeError(f"firm clusters did not converge in {max_rounds} rounds")
 
 
 FIRM_EVENT_CLUSTERS_SQL_TEMPLATE = """

@@ -38,6 +38,8 @@ PAGE_SCHEMA = "year int, skip bigint, http_status int, body string, fetched_at t
 
 DEFAULT_PAGE_SIZE = 1000
 DEFAULT_OFFSET_CAP = 25_000
+#: Requests for a page before an unreadable answer fails the pull.
+ATTEMPTS = 3
 
 
 class HttpTransport:
@@ -101,14 +103,20 @@ class RecallApiReader(DataSourceReader):
         transport = make_transport(self.options)
         skip = partition.start
         while True:
-            status, body = transport.fetch(partition.year, skip, self.page_size)
+            for _ in range(ATTEMPTS):
+                status, body = transport.fetch(partition.year, skip, self.page_size)
+                n = record_count(body) if status == 200 else None
+                if status != 200 or n is not None:
+                    break
+            else:
+                # A page cut off in transit says nothing about what follows it.
+                raise RuntimeError(f"unreadable page for year {partition.year} at offset {skip}")
             yield (partition.year, skip, status, body, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
             if status == 404:
                 return
             if status != 200:
                 raise RuntimeError(f"HTTP {status} for year {partition.year} at offset {skip}")
-            n = record_count(body)
-            if n is None or n < self.page_size:
+            if n < self.page_size:
                 return
             skip += self.page_size
             if skip > self.offset_cap:
@@ -143,10 +151,10 @@ def remaining_work(landed: DataFrame | None, years: list[int], page_size: int) -
     if landed is None:
         return [(y, 0) for y in years]
     n = F.json_array_length(F.get_json_object("body", "$.results"))
-    ended = (F.col("http_status") == 404) | ((F.col("http_status") == 200) & (F.coalesce(n, F.lit(0)) < page_size))
+    ended = (F.col("http_status") == 404) | ((F.col("http_status") == 200) & F.coalesce(n < page_size, F.lit(False)))
     state = {
         r["year"]: (r["done"], r["last"])
-        for r in landed.groupBy("year").agg(F.max(ended).alias("done"), F.max("skip").alias("last")).collect()
+        for r in landed.groupBy("year").agg(F.max(ended).alias("done"), F.max(F.when(n.isNotNull(), F.col("skip"))).alias("last")).collect()
     }
     work = []
     for y in years:

@@ -3,6 +3,8 @@
 Option ``script`` maps a year to the number of records it holds, or to an HTTP
 status that every request for that year returns. Option ``log`` names a folder
 where each request is recorded as an empty file, so tests can count fetches.
+Option ``cut`` names a page, ``year-skip``, whose first answers are cut off: as
+many as option ``times`` says.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ class ScriptedApi:
     def __init__(self, options):
         self.script = json.loads(options["script"])
         self.log = options.get("log")
+        self.cut, self.times = options.get("cut"), int(options.get("times", 1))
 
     def fetch(self, year: int, skip: int, limit: int) -> tuple[int, str]:
         if self.log:
@@ -26,4 +29,7 @@ class ScriptedApi:
         records = [{"recall_number": f"F-{year}-{i}"} for i in range(skip, min(skip + limit, spec))]
         if not records and skip == 0:
             return 404, '{"error": {"code": "NOT_FOUND"}}'
-        return 200, json.dumps({"meta": {"results": {"skip": skip, "limit": limit, "total": spec}}, "results": records})
+        body = json.dumps({"meta": {"results": {"skip": skip, "limit": limit, "total": spec}}, "results": records})
+        if self.cut == f"{year}-{skip}" and sum(f.startswith(f"{self.cut}-") for f in os.listdir(self.log)) <= self.times:
+            return 200, body[:-20]
+        return 200, body

@@ -62,3 +62,17 @@ def test_rerun_never_refetches_landed_pages(spark, scratch):
     requests = sorted(name.rsplit("-", 1)[0] for name in os.listdir(log))
     assert requests.count("2020-0") == 1 and requests.count("2020-2") == 1
     assert fetched_first >= 2
+
+
+def test_cut_off_page_is_fetched_again_and_never_ends_a_year(spark, scratch):
+    ship_package(spark, "tests")
+    log = f"{scratch}/log"
+    os.makedirs(log)
+    options = _options({"2020": 5}, log) | {"cut": "2020-2"}
+    whole = [(2020, 0, 200), (2020, 2, 200), (2020, 4, 200)]
+    assert _offsets(pull_pages(spark, f"{scratch}/pull", [2020], options)) == whole
+    os.makedirs(f"{log}2")
+    options |= {"log": f"{log}2", "times": "1000"}
+    with pytest.raises(Exception):
+        pull_pages(spark, f"{scratch}/broken", [2020], options)
+    assert _offsets(pull_pages(spark, f"{scratch}/broken", [2020], options | {"times": "0"})) == whole

@@ -140,3 +140,10 @@ def test_whole_text_is_searched(spark):
     long_reason = "x" * 50_000 + " listeria"
     raw = raw_rows(spark, [{"reason_for_recall": long_reason}])
     assert clean_recalls(raw).select(F.col("reason_category")).collect()[0][0] == "Listeria"
+
+
+def test_event_id_with_a_line_break_is_no_number(spark):
+    from recallspark.operators.cleaning import event_id_as_long
+
+    rows = spark.createDataFrame([("123",), (" 0123 ",), ("123\n",)], "event_id string")
+    assert [r[0] for r in rows.select(event_id_as_long("event_id")).collect()] == [123, 123, None]
