@@ -89,7 +89,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str
     longest = {d: (np.array([r["id"] for r in seeds if len(r["v"]) == d]), np.array([r["v"] for r in seeds if len(r["v"]) == d])) for d in {len(r["v"]) for r in seeds}}
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = given.repartitionByRange(parts, "dim", F.desc("length"), "id").sortWithinPartitions("dim", F.desc("length"), "id").mapInArrow(pack(GROUP), layout)
-    asked = given.filter("asks").repartition(max(1, parts // 4), "id").mapInArrow(pack(BLOCK), layout)
+    asked = given.filter("asks").repartition(max(1, parts // 4)).mapInArrow(pack(BLOCK), layout)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
