@@ -93,13 +93,12 @@ def languages(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(votes.max(axis=0) > 0, votes.argmax(axis=0) + 1, 0)
 
 
-def initial(words: np.ndarray, first: np.ndarray, toxic: np.ndarray, rng: np.random.Generator) -> Network:
+def initial(texts: list[np.ndarray], toxic: np.ndarray, rng: np.random.Generator) -> Network:
     """A network whose first dimension is how much a bucket speaks for toxicity:
     the log odds of texts with it, shrunk where it is rare."""
-    text = np.repeat(np.arange(len(toxic)), np.diff(first))
-    seen = np.unique((text[:, None].astype(np.int64) * BUCKETS + words).ravel())
-    bad = toxic[seen // BUCKETS]
-    with_bad, with_good = (np.bincount(seen[m] % BUCKETS, minlength=BUCKETS) for m in (bad, ~bad))
+    with_good, with_bad = counts = np.zeros((2, BUCKETS), np.int64)
+    for words, bad in zip(texts, toxic, strict=True):
+        counts[int(bad), np.unique(words)] += 1
     odds = np.log((with_bad + 0.5) / (toxic.sum() + 1)) - np.log((with_good + 0.5) / ((~toxic).sum() + 1))
     count = with_bad + with_good
     embedding = rng.normal(0, 0.05, (BUCKETS, SIZE)).astype(np.float32)
@@ -114,20 +113,19 @@ def initial(words: np.ndarray, first: np.ndarray, toxic: np.ndarray, rng: np.ran
     return Network(embedding, filters, weights, -4.0)
 
 
-def train(texts: list[str], toxic: np.ndarray, epochs: int = 3, rate: float = 0.02, seed: int = 0) -> Network:
-    """Fit the network by stochastic gradient descent, and the thresholds on a
-    fifth of the texts that the network has not seen."""
+def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 3, rate: float = 0.02, seed: int = 0) -> Network:
+    """Fit the network to the word features of texts by stochastic gradient
+    descent, and the thresholds on a fifth of them that the network has not seen."""
     rng = np.random.default_rng(seed)
-    words, first = word_features(*utf8(pa.array(texts, pa.string())))
     held = rng.random(len(texts)) < 0.2
-    part = lambda rows: (np.concatenate([words[first[i] : first[i + 1]] for i in rows] or [words[:0]]), np.cumsum([0, *(first[i + 1] - first[i] for i in rows)]))
+    part = lambda rows: (np.concatenate([texts[i] for i in rows]), np.cumsum([0, *(len(texts[i]) for i in rows)]))
     learn = np.flatnonzero(~held)
-    net = initial(*part(learn), toxic[learn], rng)
+    net = initial([texts[i] for i in learn], toxic[learn], rng)
     for _ in range(epochs):
         for rows in np.array_split(rng.permutation(learn), max(1, len(learn) // 32)):
-            w, f = part(rows)
-            if not len(w):
+            if not any(len(texts[i]) for i in rows):
                 continue
+            w, f = part(rows)
             x, values = net.convolve(w, f)
             pooled = net.pool(values, f)
             error = ((1 / (1 + np.exp(-(pooled @ net.weights + net.bias))) - toxic[rows]) / len(rows)).astype(np.float32)
@@ -144,8 +142,8 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 3, rate: float = 0.
                         bank[k, :, column] -= rate * back[i, c] * x[at[c] + k]
                         net.embedding[w[at[c] + k]] -= step
     rows = np.flatnonzero(held)
-    w, f = part(rows)
-    scores, language = net.logits(w, f), languages(w, f)
+    judged = [(net.logits(*x), languages(*x)) for x in (part(some) for some in np.array_split(rows, len(rows) // 32 + 1) if len(some))]
+    scores, language = (np.concatenate([np.zeros(0), *x]) for x in (zip(*judged, strict=True) if judged else ((), ())))
     everywhere = best_threshold(scores, toxic[rows], 0.0)
     net.thresholds = {k: best_threshold(scores[language == k], toxic[rows][language == k], everywhere) for k in range(len(FUNCTION_WORDS) + 1)}
     return net
@@ -173,11 +171,19 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     for value in (0, 1):
         some = labels.filter(F.col("_toxic") == value).orderBy(F.xxhash64("_id"), "_id").limit(sample)
         picked = some if picked is None else picked.union(some)
-    rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text")).join(F.broadcast(picked), "_id").select("_id", "_text", "_toxic").toArrow().sort_by("_id")
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in text_batches(batches, "_text"):
+            words, first = word_features(data, offsets)
+            packed = pa.array([words[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("_id"), batch.column("_toxic"), packed], ["_id", "_toxic", "words"])
+
+    sampled = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text")).join(F.broadcast(picked), "_id").select("_id", "_toxic", "_text")
+    rows = sampled.mapInArrow(features, StructType(sampled.schema.fields[:2]).add("words", "binary")).toArrow().sort_by([("_id", "ascending"), ("words", "ascending")])
     toxic = rows["_toxic"].to_numpy() == 1
     if not len(toxic) or toxic.all() or not toxic.any():
         return Network(np.zeros((BUCKETS, SIZE), np.float32), [np.zeros((w, SIZE, FILTERS), np.float32) for w in WIDTHS], np.zeros(FILTERS * len(WIDTHS), np.float32), -4.0)
-    return train(rows["_text"].to_pylist(), toxic)
+    return train([np.frombuffer(x.as_buffer(), np.int32).reshape(-1, len(PREFIXES) + 1) for x in rows["words"]], toxic)
 
 
 def score(docs: DataFrame, net: Network, text_col: str = "text") -> DataFrame:
