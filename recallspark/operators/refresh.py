@@ -8,13 +8,13 @@ is chosen by one ordering key, highest wins:
 ``(tier, fetched_at, page_name, page_pos, content)``
 
 where the tier puts every refresh-page copy above every base copy. Choosing is
-a single ``groupBy('recall_number')`` with ``max_by`` over that key, partially
-aggregated map-side; no window sorts whole partitions.
+a single ``groupBy('recall_number')`` with ``max`` over that key and the row,
+partially aggregated map-side; no window sorts whole partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallspark.operators.cleaning import clean_recalls
@@ -41,20 +41,19 @@ def _versions(base_raw: DataFrame, page_records: DataFrame) -> DataFrame:
     return base.unionByName(refresh)
 
 
-def _current(versions: DataFrame) -> DataFrame:
-    # Copies tied on the whole lineage key are told apart by their content, so
-    # the choice never depends on the order rows arrive in.
-    row = F.struct(*RECALLS_COLUMNS, "_tier")
-    key = F.struct("_tier", "_fetched", "_page", "_pos", F.struct(*RECALLS_COLUMNS).alias("_content"))
-    return versions.groupBy("recall_number").agg(F.max_by(row, key).alias("_c")).select("_c.*")
+def _version() -> Column:
+    """A copy as one value that orders by the key. Copies tied on the lineage are
+    told apart by their content, so the choice never depends on the order rows
+    arrive in."""
+    return F.struct("_tier", "_fetched", "_page", "_pos", *RECALLS_COLUMNS)
 
 
 def merge_refresh_pull(base_raw: DataFrame, page_records: DataFrame) -> DataFrame:
     """One current cleaned row per recall_number over the base and refresh pulls,
     with ``source`` 'refresh' or 'base'. Nothing is deleted; the result depends
     only on the inputs, so rerunning it rebuilds the same table."""
-    current = _current(_versions(base_raw, page_records))
-    return current.select(
+    newest = _versions(base_raw, page_records).groupBy("recall_number").agg(F.max(_version()).alias("_c"))
+    return newest.select("_c.*").select(
         *RECALLS_COLUMNS,
         F.when(F.col("_tier") == F.lit(_REFRESH), F.lit("refresh")).otherwise(F.lit("base")).alias("source"),
     )
@@ -63,18 +62,15 @@ def merge_refresh_pull(base_raw: DataFrame, page_records: DataFrame) -> DataFram
 def refresh_status_changes(base_raw: DataFrame, page_records: DataFrame) -> DataFrame:
     """Recalls present in both pulls whose status or termination date changed
     (NULL equals NULL only)."""
-    versions = _versions(base_raw, page_records)
-    base = _current(versions.where(F.col("_tier") == F.lit(_BASE)))
-    new = _current(versions.where(F.col("_tier") == F.lit(_REFRESH)))
-    old = base.select(
-        "recall_number", F.col("status").alias("old_status"), F.col("termination_date").alias("old_termination_date")
+    newest = lambda tier: F.max(F.when(F.col("_tier") == F.lit(tier), _version()))
+    both = (
+        _versions(base_raw, page_records).where(F.col("recall_number").isNotNull())
+        .groupBy("recall_number").agg(newest(_BASE).alias("old"), newest(_REFRESH).alias("new"))
+        .where(F.col("old").isNotNull() & F.col("new").isNotNull())
     )
-    joined = new.select(
-        "recall_number", "event_id", F.col("status").alias("new_status"), F.col("termination_date").alias("new_termination_date")
-    ).join(old, "recall_number")
-    changed = ~F.col("old_status").eqNullSafe(F.col("new_status")) | ~F.col("old_termination_date").eqNullSafe(
-        F.col("new_termination_date")
-    )
-    return joined.where(changed).select(
-        "recall_number", "event_id", "old_status", "new_status", "old_termination_date", "new_termination_date"
+    same = F.col("old.status").eqNullSafe(F.col("new.status")) & F.col("old.termination_date").eqNullSafe(F.col("new.termination_date"))
+    return both.where(~same).select(
+        "recall_number", "new.event_id",
+        F.col("old.status").alias("old_status"), F.col("new.status").alias("new_status"),
+        F.col("old.termination_date").alias("old_termination_date"), F.col("new.termination_date").alias("new_termination_date"),
     )

@@ -65,20 +65,11 @@ def rollup_aggregates() -> list[Column]:
     ]
 
 
-def build_recall_events(recalls: DataFrame) -> DataFrame:
-    """One row per non-NULL event_id with the 15 event columns."""
-    needed = [
-        "event_id", "recall_number", "status", "classification", "reason_category",
-        *rules.FIRST_VALUE_COLUMNS,
-        "recall_initiation_date", "report_date", "termination_date",
-    ]
-    return (
-        recalls.select(*needed)
-        .where(F.col("event_id").isNotNull())
-        .groupBy("event_id")
-        .agg(*rollup_aggregates())
-        .select(*RECALL_EVENTS_COLUMNS)
-    )
+def build_recall_events(recalls: DataFrame, *more: Column) -> DataFrame:
+    """One row per non-NULL event_id with the 15 event columns, and after them
+    any further aggregates over the event's recalls."""
+    rolled = recalls.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(*rollup_aggregates(), *more)
+    return rolled.select(*RECALL_EVENTS_COLUMNS, *rolled.columns[len(RECALL_EVENTS_COLUMNS):])
 
 
 def terminated_without_date(events: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """BI views over the recalls fact and the event table: map measures, trends,
 severity mixes, size buckets, cross-filters and drill-downs.
 
-Event-grain measures are never computed from a recall-grain join: filters
-select events with a left-semi join, so an event's ``num_recalls`` stays its
-full, unfiltered size. Recall-to-event joins use ``event_id``; whether the
-event side is broadcast is left to adaptive execution, which converts the
-sort-merge join to a broadcast join only when the measured size of the event
-side is under the session's threshold, and splits a skewed event's partition
-otherwise.
+Event-grain measures are never computed from a recall-grain join: selections
+are aggregates of the event rollup, so an event's ``num_recalls`` stays its
+full, unfiltered size. Where recalls do meet their events, adaptive execution
+broadcasts the event side if its measured size is under the session's
+threshold. Otherwise it can split a hot event's partition, but only if the event
+table is read from storage: a rollup in the same plan is already dealt by event.
 """
 
 from __future__ import annotations
@@ -28,6 +27,7 @@ from recallspark.functions import (
     size_bucket_order,
 )
 from recallspark.operators.ordering import with_positions
+from recallspark.operators.rollup import build_recall_events
 
 METRIC_COUNT = "Recall Count"
 METRIC_CLASS_I = "% Class I (Most Severe)"
@@ -158,10 +158,12 @@ def cross_filter_recalls(recalls: DataFrame, predicate: F.Column) -> DataFrame:
     return recalls.where(predicate).select("recall_number", "event_id", "state", "reason_category", "recall_initiation_date")
 
 
-def cross_filter_events(recalls: DataFrame, events: DataFrame, predicate: F.Column) -> DataFrame:
-    """Events with at least one selected recall, at their full size."""
-    touched = recalls.where(predicate & F.col("event_id").isNotNull()).select("event_id")
-    return events.join(touched, "event_id", "left_semi").select(
+def cross_filter_events(recalls: DataFrame, predicate: F.Column) -> DataFrame:
+    """Events with at least one selected recall, at their full size.
+
+    The selection is one more aggregate of the rollup, so no recall is joined."""
+    events = build_recall_events(recalls, F.bool_or(predicate).alias("_selected"))
+    return events.where("_selected").select(
         "event_id", "num_recalls", "status", size_bucket_label("num_recalls").alias("bucket")
     )
 
@@ -250,19 +252,14 @@ def category_event_size_histogram(recalls: DataFrame, events: DataFrame) -> Data
     return _selection_size_histogram(recalls, events, "reason_category")
 
 
-def mixed_events_detail(recalls: DataFrame, events: DataFrame) -> DataFrame:
+def mixed_events_detail(recalls: DataFrame) -> DataFrame:
     """Events whose filings disagree on class or reason, with the values involved."""
-    mixed = events.where((F.col("distinct_classifications") > 1) | (F.col("distinct_reason_categories") > 1))
-    values = (
-        recalls.where(F.col("event_id").isNotNull())
-        .join(mixed.select("event_id"), "event_id", "left_semi")
-        .groupBy("event_id")
-        .agg(
-            F.sort_array(F.collect_set("classification")).alias("classifications"),
-            F.sort_array(F.collect_set("reason_category")).alias("reason_categories"),
-        )
+    events = build_recall_events(
+        recalls,
+        F.sort_array(F.collect_set("classification")).alias("classifications"),
+        F.sort_array(F.collect_set("reason_category")).alias("reason_categories"),
     )
-    return mixed.join(values, "event_id").select(
+    return events.where((F.size("classifications") > 1) | (F.size("reason_categories") > 1)).select(
         "event_id", "num_recalls", "classifications", "reason_categories", "classification_primary"
     )
 

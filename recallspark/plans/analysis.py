@@ -16,5 +16,15 @@ def reason_category_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.reason_category_model(tables.recalls(spark, folder))
 
 
+def reason_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the reason classifier agrees with the rules on held-out recalls."""
+    return models.reason_model_accuracy(tables.recalls(spark, folder))
+
+
 def resolution_time_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.resolution_time_model(tables.recalls(spark, folder))
+
+
+def resolution_model_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the resolution-time model on held-out recalls, next to that of the mean."""
+    return models.resolution_model_error(tables.recalls(spark, folder))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recallspark.operators import cleaning, rollup
 from recallspark.plans import tables
 from recallspark.plans.workspace import new_run_dir
-from recallspark.sources.files import write_json_report, write_table
+from recallspark.sources.files import read_json_report, write_json_report, write_table
 
 
 def clean_recalls(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -35,16 +35,22 @@ def build_recall_events(spark: SparkSession, folder: str, out_dir: str | None =
     return events
 
 
+def _written(report: DataFrame, name: str) -> DataFrame:
+    path = f"{new_run_dir(report.sparkSession, name)}/{name}"
+    write_json_report(report, path)
+    return read_json_report(report.sparkSession, path, report.schema)
+
+
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
-    """One-row audit of the cleaning step."""
+    """One-row audit of the cleaning step, written as a JSON document and read back."""
     raw = tables.recall_raw(spark, folder)
-    return cleaning.cleaning_report(raw, cleaning.clean_recalls(raw))
+    return _written(cleaning.cleaning_report(raw, cleaning.clean_recalls(raw)), "cleaning_report")
 
 
 def events_report(spark: SparkSession, folder: str) -> DataFrame:
-    """One-row audit of the event rollup."""
+    """One-row audit of the event rollup, written as a JSON document and read back."""
     recalls = tables.recalls(spark, folder)
-    return rollup.events_report(recalls, rollup.build_recall_events(recalls))
+    return _written(rollup.events_report(recalls, rollup.build_recall_events(recalls)), "events_report")
 
 
 def terminated_without_date(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recallspark.operators import approx, audit, views
 from recallspark.plans import tables
+from recallspark.plans.workspace import new_run_dir
+from recallspark.sources.files import write_table
 
 # The dashboard selection used by the cross-filter jobs.
 SELECTED_STATE = "CA"
@@ -38,7 +40,10 @@ def resolution_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relate_recalls_events(spark: SparkSession, folder: str) -> DataFrame:
-    return views.relate_recalls_events(tables.recalls(spark, folder), tables.recall_events(spark, folder))
+    """Every recall with its event's measures. The events are written first, so
+    that the join can split an event with very many recalls."""
+    events = write_table(tables.recall_events(spark, folder), f"{new_run_dir(spark, 'relate_events')}/recall_events")
+    return views.relate_recalls_events(tables.recalls(spark, folder), events)
 
 
 def _selection():
@@ -52,7 +57,7 @@ def cross_filter_recalls(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_filter_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events touched by that selection, at their full size."""
-    return views.cross_filter_events(tables.recalls(spark, folder), tables.recall_events(spark, folder), _selection())
+    return views.cross_filter_events(tables.recalls(spark, folder), _selection())
 
 
 def drill_down(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +94,7 @@ def category_event_size_histogram(spark: SparkSession, folder: str) -> DataFrame
 
 
 def mixed_events_detail(spark: SparkSession, folder: str) -> DataFrame:
-    return views.mixed_events_detail(tables.recalls(spark, folder), tables.recall_events(spark, folder))
+    return views.mixed_events_detail(tables.recalls(spark, folder))
 
 
 def resolution_by_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,9 @@
 * ``stream_event_rollup`` and ``stream_recall_counts_by_report_week``: rows
   are cleaned as they arrive and aggregated by a stateful streaming
   ``groupBy`` (no watermark, so rows of any age update their group and none is
-  dropped as late). Each micro-batch's updated groups are upserted into a
-  committed snapshot of the output table; a batch replayed after a restart
-  upserts the same values again, so no row is ever counted twice.
+  dropped as late). Each micro-batch appends only the groups it changed, under
+  its batch number, and readers take the newest row of each group. A batch
+  replayed after a restart appends the same rows again, so none counts twice.
 
 Progress and aggregation state live under ``<out_dir>/_checkpoints``, which
 must be on storage shared by the cluster.
@@ -16,29 +16,24 @@ must be on storage shared by the cluster.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recallspark.operators.cleaning import clean_recalls
-from recallspark.operators.rollup import rollup_aggregates
-from recallspark.schemas import RECALL_EVENTS, RECALL_EVENTS_COLUMNS
-from recallspark.sources.committed import read_committed, write_committed
+from recallspark.operators.rollup import build_recall_events
 from recallspark.sources.pages import page_records, quarantined_pages
 
 
-def read_stream(spark: SparkSession, path: str, glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a landing folder (optionally only those
-    matching ``glob``), with the schema of the files already there."""
-    batch = spark.read
-    stream = spark.readStream
-    if glob:
-        batch = batch.option("pathGlobFilter", glob)
-        stream = stream.option("pathGlobFilter", glob)
+def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a Parquet file or a folder of them, with the schema of the files already there."""
+    stream = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
-    return stream.schema(batch.parquet(path).schema).parquet(path)
+    # Streams take a single file only by a pattern; this one matches the path alone.
+    path = path.rstrip("/")
+    return stream.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(query: StreamingQuery) -> None:
@@ -47,22 +42,33 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _upsert_by(key: str, out_dir: str, table: str):
-    def upsert(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        previous = read_committed(spark, out_dir, table)
-        merged = updates if previous is None else previous.join(
-            updates.select(key), key, "left_anti"
-        ).unionByName(updates)
-        write_committed(merged, out_dir, table)
+def _maintain(updates: DataFrame, key: str, out_dir: str, table: str) -> DataFrame:
+    """Append the groups that each micro-batch changes; return the newest row of every group."""
+    spark, path = updates.sparkSession, f"{out_dir}/{table}"
 
-    return upsert
+    def append(changed: DataFrame, batch_id: int) -> None:
+        changed.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
+    _run(
+        updates.writeStream.outputMode("update")
+        .foreachBatch(append)
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/{table}")
+        .trigger(availableNow=True)
+        .start()
+    )
+    try:
+        written = spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], updates.schema)
+    rest = [c for c in updates.columns if c != key]
+    newest = written.groupBy(key).agg(F.max(F.struct("_batch", *rest)).alias("_newest"))
+    return newest.select(key, "_newest.*").select(*updates.columns)
 
-def stream_ingest_pages(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
+
+def stream_ingest_pages(spark: SparkSession, source: str, out_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest every landed response available now; return all records ingested so far."""
-    pages = read_stream(spark, source, glob, max_files_per_trigger)
+    pages = read_stream(spark, source, max_files_per_trigger)
     sinks = {
         "records": page_records(pages),
         "quarantine": quarantined_pages(pages),
@@ -80,32 +86,17 @@ def stream_ingest_pages(spark: SparkSession, source: str, out_dir: str, glob: st
     return spark.read.parquet(f"{out_dir}/records")
 
 
-def stream_event_rollup(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
+def stream_event_rollup(spark: SparkSession, source: str, out_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the event table from raw records as they arrive; return it."""
-    recalls = clean_recalls(read_stream(spark, source, glob, max_files_per_trigger))
-    updates = (
-        recalls.where(F.col("event_id").isNotNull())
-        .groupBy("event_id")
-        .agg(*rollup_aggregates())
-        .select(*RECALL_EVENTS_COLUMNS)
-    )
-    query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(_upsert_by("event_id", out_dir, "recall_events"))
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/recall_events")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    table = read_committed(spark, out_dir, "recall_events")
-    return (table if table is not None else spark.createDataFrame([], RECALL_EVENTS)).select(*RECALL_EVENTS_COLUMNS)
+    recalls = clean_recalls(read_stream(spark, source, max_files_per_trigger))
+    return _maintain(build_recall_events(recalls), "event_id", out_dir, "recall_events")
 
 
-def stream_recall_counts_by_report_week(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
+def stream_recall_counts_by_report_week(spark: SparkSession, source: str, out_dir: str,
                                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Weekly (Monday-start) counts of reported recalls, maintained as rows arrive."""
-    recalls = clean_recalls(read_stream(spark, source, glob, max_files_per_trigger))
+    recalls = clean_recalls(read_stream(spark, source, max_files_per_trigger))
     updates = (
         recalls.where(F.col("report_date").isNotNull())
         .groupBy(F.date_trunc("week", F.col("report_date")).cast("date").alias("week_start"))
@@ -114,16 +105,4 @@ def stream_recall_counts_by_report_week(spark: SparkSession, source: str, out_di
             F.count_if(F.col("classification") == F.lit("Class I")).cast("long").alias("class_i"),
         )
     )
-    query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(_upsert_by("week_start", out_dir, "weekly_counts"))
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/weekly_counts")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    table = read_committed(spark, out_dir, "weekly_counts")
-    if table is None:
-        table = spark.createDataFrame([], "week_start date, recalls bigint, class_i bigint")
-    return table.select("week_start", "recalls", "class_i")
-
+    return _maintain(updates, "week_start", out_dir, "weekly_counts")

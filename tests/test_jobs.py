@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from recallspark.operators import approx, clusters, models
 from recallspark.operators.cleaning import clean_recalls
 from recallspark.operators.rollup import build_recall_events
-from recallspark.plans import publish, tables
+from recallspark.plans import publish, streams, tables
 from recallspark.sources.committed import read_committed
 from recallspark.sources.pages import page_records
 from recallspark.streaming import jobs
@@ -50,6 +50,15 @@ def test_stream_rollup_survives_restarts(spark, data_root, scratch):
     assert _rows(streamed) == _rows(batch)
 
 
+def test_streams_read_tables_of_several_part_files(spark, data_root, scratch):
+    for table in ("recall_raw", "recall_pages"):
+        os.makedirs(f"{scratch}/{table}.parquet")
+        _split_parquet(f"{data_root}/odd/{table}.parquet", f"{scratch}/{table}.parquet", 3)
+    folder = f"{data_root}/odd"
+    assert _rows(streams.stream_event_rollup(spark, scratch)) == _rows(build_recall_events(tables.recalls(spark, folder)))
+    assert _rows(streams.stream_ingest_pages(spark, scratch)) == _rows(page_records(tables.recall_pages(spark, folder)))
+
+
 def test_stream_weekly_counts_and_pages_restart(spark, data_root, scratch):
     landing = f"{scratch}/landing"
     staged = f"{scratch}/staged"
@@ -177,15 +186,31 @@ def test_approximations_stay_in_bounds(spark, data_root):
     assert all(counts[s] >= 0.01 * total and abs(states[s] - counts[s]) <= 0.005 * total for s in states)
 
 
+def test_firm_history_knows_only_other_recalls_that_had_ended(spark):
+    rows = [("A", "20200101", "20200111"), ("A", "20200101", "20200111"), ("B", "20200105", "20200125"), ("C", "20200112", None), ("D", "20200201", "20200101"), ("E", None, None)]
+    recalls = clean_recalls(raw_rows(spark, [{"recall_number": n, "recalling_firm": "Firm", "recall_initiation_date": a, "termination_date": b} for n, a, b in rows]))
+    found = {r["recall_number"]: (r["firm_known"], r["firm_mean_days"]) for r in models.resolution_features(recalls).collect()}
+    # D ended, by its dates, 31 days before it began; the others may count it, D itself not.
+    assert found == {"A": (0, 0), "B": (1, -31), "C": (1, -10.5), "D": (1, 15), "E": (0, 0)}
+
+
+def test_resolution_model_beats_the_mean_where_firms_differ(spark):
+    # Made-up recalls: each firm always takes about as long as before.
+    rows = [{"recall_number": f"R-{k}", "recalling_firm": f"Firm {k % 3}", "recall_initiation_date": f"{2000 + k // 12}{k % 12 + 1:02d}01",
+             "termination_date": f"{2000 + k // 12 + k % 3}{k % 12 + 1:02d}{5 + k % 7:02d}"} for k in range(240)]
+    error = models.resolution_model_error(clean_recalls(raw_rows(spark, rows))).collect()[0]
+    assert error["train_rows"] + error["test_rows"] == 240 and error["model_rmse"] < 0.6 * error["mean_rmse"]
+
+
 @pytest.mark.parametrize("sample", ["sf0.01"])
 def test_models_hold_out(spark, data_root, sample):
     recalls = tables.recalls(spark, f"{data_root}/{sample}")
     accuracy = models.reason_model_accuracy(recalls).collect()[0]
-    assert accuracy["test_rows"] > 100 and accuracy["accuracy"] >= 0.8
+    assert accuracy["test_rows"] > 100 and accuracy["accuracy"] >= max(0.8, accuracy["majority_accuracy"])
     predictions = models.reason_category_model(recalls)
     others = recalls.where("reason_category = 'Other'").count()
     assert predictions.count() == others
     assert predictions.where("predicted_category = 'Other' OR predicted_category IS NULL").count() == 0
     error = models.resolution_model_error(recalls).collect()[0]
-    assert error["test_rows"] > 100 and error["rmse"] <= error["baseline_rmse"] * 1.05
+    assert error["test_rows"] > 100 and error["model_rmse"] <= error["mean_rmse"] * 1.05
     assert models.resolution_time_model(recalls).count() == recalls.count()
