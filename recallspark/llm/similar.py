@@ -5,7 +5,8 @@ hashes of their shingle sets (the first quarter and one more), so documents
 meet where such a hash leads them. There they are set in order of size: only
 neighbours whose sizes allow a link are proposed, and bitmaps of their hashed
 shingles bound the overlap from above. Documents that remain connected form a
-tile. In its tile each document's sorted set is intersected exactly with those
+tile. Where many documents share a hash, those of different tiles are then all
+held against each other, a block of them at a time. In its tile each document's sorted set is intersected exactly with those
 of compatible size until its whole group is found.
 """
 
@@ -27,9 +28,13 @@ from recallspark.plans.workspace import shared_root
 SHINGLE = 5
 #: Wide enough to tell texts of some 10,000 words apart; the empty bytes of short ones compress away.
 BITS = 8192
-#: Groups up to this size are proposed pair by pair; larger ones by neighbours and a common member.
+#: Groups up to this size are proposed pair by pair; larger ones first by neighbours and a common
+#: member, and then, between tiles, in blocks of about BLOCK documents.
 SMALL = 32
-SHINGLES, PAIRS, MAPS = 0, 1, 2
+BLOCK = 2048
+#: Sets up to this size are told apart by an eighth of their bitmap, folded onto itself.
+SHORT = 700
+SHINGLES, PAIRS, MAPS, CROWDS = 0, 1, 2, 3
 MAP = np.dtype(f"V{BITS // 8}")
 ROW = {"doc": np.int64, "other": np.int64, "size": np.uint32, "shingle": np.uint64, "map": MAP}
 
@@ -73,6 +78,36 @@ def proposals(shingle: np.ndarray, doc: np.ndarray, size: np.ndarray) -> tuple[n
     return distinct_pairs(np.minimum(a, b), np.maximum(a, b))
 
 
+def most_common(size: np.ndarray, bits: np.ndarray, other_size: np.ndarray, other_bits: np.ndarray) -> np.ndarray:
+    """The most members that sets with these bitmaps can share: each bit that differs is one not shared."""
+    differ = np.bitwise_count(bits ^ other_bits).sum(axis=-1, dtype=np.int64)
+    return (size.astype(np.int64) + other_size - differ) // 2
+
+
+def tiles_to_join(table: pa.Table) -> pa.Table:
+    """Pairs of tiles, of the documents of two blocks, between which a link is possible."""
+    own, low, high = (table[c].to_numpy() for c in ("own", "low", "high"))
+    tile, size = table["tile"].to_numpy(), table["size"].to_numpy()
+    bits, wide = (np.frombuffer(b"".join(x.as_py() for x in table[c]), np.uint64).reshape(-1, width // 64) for c, width in (("folded", BITS // 8), ("map", BITS)))
+    row = np.cumsum(size > SHORT) - 1
+    right = np.flatnonzero(own == high)
+    right = right[np.argsort(size[right], kind="stable")]
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for k in np.flatnonzero(own == low):
+        near = right[np.searchsorted(size[right], -(-3 * size[k] // 4)) : np.searchsorted(size[right], 4 * size[k] // 3, side="right")]
+        near = near[tile[near] != tile[k]]
+        near = near[may_link(size[near], size[k], most_common(size[near], bits[near], size[k], bits[k]))]
+        if size[k] > SHORT:
+            long = near[size[near] > SHORT]
+            long = long[may_link(size[long], size[k], most_common(size[long], wide[row[long]], size[k], wide[row[k]]))]
+            near = np.concatenate((near[size[near] <= SHORT], long))
+        found = np.unique(tile[near])
+        a.append(np.minimum(found, tile[k]))
+        b.append(np.maximum(found, tile[k]))
+    a, b = distinct_pairs(np.concatenate(a), np.concatenate(b))
+    return pa.table({"a": a, "b": b})
+
+
 def distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((b, a))
     a, b = a[order], b[order]
@@ -159,6 +194,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             prefix = np.where(some & ~copy, size - (3 * size + 3) // 4 + 1, 0)
             yield scatter(slot_of(shingles[runs(first[:-1], prefix)], n), {"doc": np.repeat(doc, prefix), "size": np.repeat(size, prefix).astype(np.uint32), "shingle": shingles[runs(first[:-1], prefix)]},
                           SHINGLES, names=ROW)
+            # Equal sets of different batches meet under the hash of the whole set.
+            one = some & ~copy
+            yield scatter(slot_of(content[one], n), {"doc": doc[one], "size": size[one].astype(np.uint32), "shingle": content[one]}, SHINGLES, names=ROW)
 
     def kept(table: pa.Table, kind: int) -> Iterator[pa.RecordBatch]:
         yield from table.filter(pc.equal(table["kind"], kind)).to_batches()
@@ -171,6 +209,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             if len(met["doc"]):
                 a, b = proposals(**met)
                 yield scatter(slot_of(a, n), {"doc": a, "other": b}, PAIRS, names=ROW)
+                _, group, count = np.unique(met["shingle"], return_inverse=True, return_counts=True)
+                crowd = {k: v[count[group] > SMALL] for k, v in met.items()}
+                yield scatter(slot_of(crowd["doc"], n), crowd, CROWDS, names=ROW)
 
     def find(maps: dict[str, np.ndarray], doc: np.ndarray) -> np.ndarray:
         order = np.argsort(maps["doc"])
@@ -185,14 +226,38 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             at = find(maps, a)
             yield scatter(slot_of(b, n), {"doc": a, "other": b, "size": maps["size"][at], "map": maps["map"][at]}, PAIRS, names=ROW)
 
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Documents of crowded shingles, a row each."""
+        for batch in batches:
+            rows = gather(pa.Table.from_batches([batch]), CROWDS, {k: ROW[k] for k in ("doc", "size", "shingle")})
+            yield pa.RecordBatch.from_arrays([pa.array(rows["doc"]), pa.array(rows["size"].astype(np.int64)), pa.array(rows["shingle"].view(np.int64))], ["id", "size", "shingle"])
+
+    def bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = gather(pa.Table.from_batches([batch]), MAPS, {k: ROW[k] for k in ("doc", "size", "map")})
+            maps = np.ascontiguousarray(rows["map"]).view(np.uint8).reshape(-1, 8, BITS // 64)
+            folded = [x.tobytes() for x in np.bitwise_or.reduce(maps, axis=1)]
+            full = [x.tobytes() if size > SHORT else b"" for x, size in zip(maps, rows["size"], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows["doc"]), pa.array(folded, pa.binary()), pa.array(full, pa.binary())], ["id", "folded", "map"])
+
+    def missed(met: DataFrame, tiles: DataFrame) -> DataFrame:
+        """Pairs a, b of tiles that a link may join and no proposal did."""
+        crowd = met.filter(F.col("kind") == CROWDS).mapInArrow(members, "id long, size long, shingle long").distinct()
+        crowd = crowd.join(tiles, "id", "left").select("id", "size", "shingle", F.coalesce("component", "id").alias("tile")).checkpoint()
+        mixed = crowd.groupBy("shingle").agg(F.min("tile").alias("least"), F.max("tile").alias("most"), F.ceil(F.count("*") / BLOCK).alias("blocks")).filter("least < most")
+        maps = met.filter(F.col("kind") == MAPS).mapInArrow(bitmaps, "id long, folded binary, map binary").dropDuplicates(["id"])
+        # Each block of a shingle's documents meets each other block, and itself, in a group of its own.
+        own = crowd.join(mixed, "shingle").withColumn("own", F.expr("pmod(xxhash64(id), blocks)")).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+        met_blocks = own.select("id", "shingle", "size", "tile", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).join(maps, "id")
+        return met_blocks.groupBy("shingle", "low", "high").applyInArrow(tiles_to_join, "a long, b long").distinct()
+
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs whose bitmaps do not rule out a link: each bit that differs is a shingle not shared."""
         if (table := whole(batches)) is not None:
             maps, pairs = gather(table, MAPS, {k: ROW[k] for k in ("doc", "size", "map")}), gather(table, PAIRS, {k: ROW[k] for k in ("doc", "other", "size", "map")})
             at = find(maps, pairs["other"])
             bits = lambda m: np.ascontiguousarray(m).view(np.uint64).reshape(len(m), BITS // 64)
-            differ = np.bitwise_count(bits(pairs["map"]) ^ bits(maps["map"][at])).sum(axis=1, dtype=np.int64)
-            most = (pairs["size"].astype(np.int64) + maps["size"][at] - differ) // 2
+            most = most_common(pairs["size"], bits(pairs["map"]), maps["size"][at], bits(maps["map"][at]))
             fit = may_link(pairs["size"], maps["size"][at], most)
             yield pa.RecordBatch.from_arrays([pa.array(pairs["doc"][fit]), pa.array(pairs["other"][fit])], ["a", "b"])
 
@@ -231,7 +296,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays([pa.array(rows["doc"]), pa.array(rows["size"].astype(np.int64)), pa.array(found)], ["id", "n_shingles", "component_id"])
 
     tiles = ("doc", "tile", "size", "sent", "content", "shingles")
-    met = dealt(given.mapInArrow(read, schema(ROW))).mapInArrow(propose, schema(ROW))
+    met = dealt(given.mapInArrow(read, schema(ROW))).mapInArrow(propose, schema(ROW)).checkpoint()
     edges = dealt(dealt(met).mapInArrow(attach, schema(ROW))).mapInArrow(bound, "a long, b long")
-    tiled = given.join(components(edges), "id", "left").select("id", "text", "component")
+    joined = components(edges)
+    more = missed(met, joined).checkpoint()
+    if not more.isEmpty():
+        joined = components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
+    tiled = given.join(joined, "id", "left").select("id", "text", "component")
     return dealt(tiled.mapInArrow(gather_tiles, schema(tiles))).mapInArrow(link, "id long, n_shingles long, component_id long").withColumnRenamed("id", id_col)

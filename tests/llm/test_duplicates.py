@@ -77,6 +77,15 @@ def test_groups_of_similar_documents(spark):
     assert max(Counter(group.values()).values()) == 6
 
 
+def test_copies_among_many_texts_with_the_same_beginning(spark):
+    n = 1500
+    short = [(k, f"a b c d e w{k % n}") for k in range(2 * n)]
+    # Twelve words, of which the near copy changes the last one: 7 of 9 shingles are shared.
+    longer = [(2 * n + k, f"f g h i j k l m x{k % n} y{k % n} z{k % n} {k}") for k in range(2 * n)]
+    found = {r.doc_id: r.component_id for r in similar_groups(spark.createDataFrame(short + longer, "doc_id long, text string").repartition(4, "doc_id")).collect()}
+    assert found == {d: d - n if d // n % 2 else d for d, _ in short + longer}
+
+
 @pytest.mark.parametrize("job", [remove_repeated_words, remove_repeated_bytes, similar_groups])
 def test_empty_table(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).collect() == []
