@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recallspark.llm.repeats import heads
+
 #: Vectors in a group, queries in a block, and vectors that give the first thresholds.
 GROUP = 4096
 BLOCK = 1024
@@ -41,6 +43,12 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))
 
 
+def highest_of_each(scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Position of the highest score of each id."""
+    order = np.lexsort((-scores, ids))
+    return order[heads(ids[order])]
+
+
 def candidates(query: np.ndarray, size: float, limit: int, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray | slice:
     """Members of a group (longest first) that can reach ``limit`` with the query."""
     if limit <= 0 or not size:
@@ -65,7 +73,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str
     the id column and score; a query is no candidate of its own, and ties go to
     smaller ids. Rows without an id, and vectors that are null, empty or hold
     null or non-finite numbers, take no part. Vectors are compared with those
-    of as many dimensions. Repeated ids are candidates once each.
+    of as many dimensions. Repeated ids are candidates once each, with their highest
+    product.
     """
     numbers = F.transform(F.col(vector_col), lambda x: F.floor(x.cast("double") * scale).cast("double"))
     sound = F.coalesce(F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf"))), F.lit(False)) & (F.size(vector_col) > 0)
@@ -86,6 +95,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str
     packed = pa.schema([("dim", pa.int32()), ("ids", pa.binary()), ("matrix", pa.binary())])
     layout = "dim int, ids binary, matrix binary"
     seeds = given.orderBy(F.desc("length"), "id").limit(SEEDS).select("id", "v").collect()
+    # One vector of each id: copies must not raise the threshold.
+    seeds = list({r["id"]: r for r in seeds}.values())
     longest = {d: (np.array([r["id"] for r in seeds if len(r["v"]) == d]), np.array([r["v"] for r in seeds if len(r["v"]) == d])) for d in {len(r["v"]) for r in seeds}}
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = given.repartitionByRange(parts, "dim", F.desc("length"), "id").sortWithinPartitions("dim", F.desc("length"), "id").mapInArrow(pack(GROUP), layout)
@@ -100,6 +111,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str
                 lengths, sizes = np.sqrt((rows**2).sum(axis=1)), np.sqrt((queries**2).sum(axis=1))
                 known_ids, known = longest.get(dim, (np.zeros(0, np.int64), np.zeros((0, dim))))
                 first = products(queries, known)
+                repeated = len(np.unique(ids)) < len(ids)
                 out = []
                 for i, query in enumerate(queries):
                     others = first[i][known_ids != asking[i]]
@@ -108,12 +120,14 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str
                     near = ids[some]
                     scores = products(query[None], rows[some])[0]
                     fit = np.flatnonzero((scores >= limit) & (near != asking[i]))
+                    if repeated:
+                        fit = fit[highest_of_each(scores[fit], near[fit])]
                     fit = fit[best(scores[fit], near[fit], k)]
                     out.append((np.full(len(fit), asking[i]), near[fit], scores[fit]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*out, strict=True)], ["query_id", "id", "score"])
 
     # Blocks of queries against groups of vectors: a few large rows, not one for each pair of vectors.
     met = asked.withColumnsRenamed({"ids": "q_ids", "matrix": "q_matrix"}).join(groups, "dim")
-    found = met.repartition(parts).mapInArrow(search, "query_id long, id long, score long").distinct()
+    found = met.repartition(parts).mapInArrow(search, "query_id long, id long, score long").groupBy("query_id", "id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")

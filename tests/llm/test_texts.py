@@ -96,6 +96,14 @@ def test_highest_products(spark, spread):
     assert found == want
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rng = np.random.default_rng(5)
+    vectors = [(k, [float(x) for x in rng.normal(0, 1, 8)]) for k in range(200)]
+    search = lambda rows: sorted(map(tuple, top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, 5).collect()))
+    once = search(vectors)
+    assert len(once) == 50 and search(vectors * 3) == once
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert not mix_sources(docs).collect() and not edited_fingerprints(docs).collect() and not encode(docs, {b"a": 0}).collect()
