@@ -12,8 +12,8 @@ The steps shared by the word and the byte version of repeat removal:
 4. The stretches go back to their documents.
 
 No group is gathered without bound: an anchor with more than ``CROWD``
-different passages (a phrase that a great many documents share) is dealt out
-further, window by window, so that a task gets a bounded share of it.
+different passages (a phrase that a great many documents share), or with more
+than ``LONG`` tokens in them (a long run of one character), is dealt out further, window by window, so that a task gets a bounded share of it.
 
 Ids are whole numbers and name one text each; repeated equal rows get equal
 results. Rows without an id take no part and keep their whole text.
@@ -34,6 +34,8 @@ from recallspark.llm.packed import dealt, gather, gather_ragged, runs, scatter,
 
 #: Different passages of one anchor that are compared in one piece.
 CROWD = 256
+#: Tokens of one anchor's passages that are compared in one piece.
+LONG = 500_000
 #: Bits kept of an anchor: enough to tell apart those of 100 TB, and two bytes less to shuffle.
 ANCHOR_BITS = np.uint64(2**48 - 1)
 
@@ -124,7 +126,8 @@ def repeated_spans(docs: DataFrame, size: int, gram: int, read: Reader, compare:
         sizes = np.diff(np.append(group, len(later)))
         low, high = ((f.reduceat(first_doc, group) if len(group) else group) for f in (np.minimum, np.maximum))
         stay = np.repeat(low < high, sizes) & ~later
-        rest = {k: found[k][stay] for k in (*SPAN, "anchor")} | {"crowd": np.repeat(kinds > CROWD, sizes)[stay].astype(np.uint8)}
+        tokens = np.add.reduceat(found["length"] * stay.astype(np.int64), group) if len(group) else group
+        rest = {k: found[k][stay] for k in (*SPAN, "anchor")} | {"crowd": np.repeat((kinds > CROWD) | (tokens > LONG), sizes)[stay].astype(np.uint8)}
         yield scatter(slot_of(rest["doc"], n), rest, PLACES)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,6 +42,8 @@ def suffix_array(s: np.ndarray, depth: int) -> np.ndarray:
     Suffixes are told apart by their first ``depth`` numbers at least; equal
     ones then stand together in any order."""
     n = len(s)
+    if max(n, s.max(initial=0)) >= 2**21:
+        raise ValueError(f"{n} numbers up to {s.max(initial=0)} do not fit in keys of 21 bits")
     if n < 3:
         return np.array(sorted(range(n), key=lambda i: s[i:].tolist()), np.int64)
     padded = np.concatenate((s, np.zeros(3, np.int64)))

@@ -46,6 +46,21 @@ def test_repeated_bytes(spark):
     assert found == {d: (bytes(x for x, g in zip(t, gone[d], strict=True) if not g), sum(gone[d])) for d, t in texts.items()}
 
 
+def test_repeated_bytes_beside_a_long_rule(spark):
+    rng = np.random.default_rng(2)
+    letters = lambda n: "".join(map(chr, rng.integers(97, 123, n)))
+    edges = [letters(25) for _ in range(40)]
+    texts = {0: "-" * 70_000} | {k + 1: letters(30) + edges[k % 40] + "-" * 30 + letters(30) for k in range(80)}
+    gone = covered({d: t.encode() for d, t in texts.items()}, 50)
+    found = {r.doc_id: r.n_removed for r in remove_repeated_bytes(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert found == {d: sum(g) for d, g in gone.items()}
+
+
+def test_suffixes_too_many_to_rank():
+    with pytest.raises(ValueError, match="21 bits"):
+        suffix_array(np.ones(2**21, np.int64), 50)
+
+
 def test_repeated_rows_and_missing_ids_are_kept_whole(spark):
     text = " ".join(map(str, range(60)))
     rows = remove_repeated_words(spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")).collect()
