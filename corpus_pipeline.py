@@ -4,6 +4,8 @@ Toxic documents go, one document of each group of near copies stays, passages
 that repeat across documents are removed, sources are mixed to their target
 weights, and the result is encoded as token ids. Every stage reads what the one
 before it wrote. All but the last return the columns of ``documents``.
+
+Documents without an id stay without one and are told apart by their texts.
 """
 
 from __future__ import annotations
@@ -21,6 +23,11 @@ from recallspark.llm.toxicity import fit, score
 from recallspark.plans.workspace import new_run_dir
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Documents with ``_key``: their id or, without one, a hash of the text above 2**62, where no ids are."""
+    return docs.withColumn("_key", F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text", F.lit("text")), 2) + F.lit(2**62)))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier, trained on the folder's labels, does not call toxic."""
     net = fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -28,26 +35,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least id of each group of near copies."""
-    kept = similar_groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The document with the least id of each group of near copies, once if its row is repeated."""
+    docs, columns = keyed(docs), docs.columns
+    kept = similar_groups(docs, "_key").filter("_key = component_id").groupBy("_key").agg((F.count("*") > 1).alias("_again")).checkpoint()
+    found = docs.join(kept, "_key")
+    # Only repeated rows are shuffled once more.
+    return found.filter("not _again").union(found.filter("_again").dropDuplicates(["_key"])).select(columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of 50 words or more that an earlier one has.
 
     Texts that lose nothing stay as they are; documents that lose every word go."""
-    cut = remove_repeated_words(docs).filter("n_removed > 0").select("doc_id", F.col("text").alias("_text"))
+    given = keyed(docs)
+    cut = remove_repeated_words(given, "_key").filter("n_removed > 0").select("_key", F.col("text").alias("_text"))
     return (
-        docs.join(cut, "doc_id", "left").withColumn("text", F.coalesce("_text", "text")).filter("_text is null or _text != ''")
+        given.join(cut, "_key", "left").withColumn("text", F.coalesce("_text", "text")).filter("_text is null or _text != ''")
         .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
     )
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Whole documents, each as often as the mix takes it (a part from one half up counts as once)."""
-    times = mix_sources(docs).select("doc_id", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("_times")).filter("_times > 0")
-    return docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    given = keyed(docs)
+    times = mix_sources(given, "_key").select("_key", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("_times")).groupBy("_key").agg(F.max("_times").alias("_times")).filter("_times > 0")
+    return given.join(times, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,0 +1,24 @@
+"""Documents with repeated rows and missing ids on their way through the corpus stages."""
+
+from __future__ import annotations
+
+import random
+from collections import Counter
+
+from corpus_pipeline import drop_repeated_passages, keep_one_of_similar, mix
+
+
+def test_repeated_rows_and_missing_ids(spark, scratch):
+    rng = random.Random(4)
+    prose = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+    shared = prose(60)
+    texts = {"first": f"{prose(40)} {shared}", "second": f"{shared} {prose(40)}", "no id": prose(90), "no id either": prose(80)}
+    rows = [(1, texts["first"])] + [(2, texts["second"])] * 3 + [(None, texts["no id"])] * 2 + [(None, texts["no id either"])]
+    docs = spark.createDataFrame([(d, t, "en", "web", len(t)) for d, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    want = {(1, texts["first"]), (2, texts["second"].removeprefix(shared + " ")), (None, texts["no id"]), (None, texts["no id either"])}
+    for k, stage in enumerate([keep_one_of_similar, drop_repeated_passages, mix]):
+        stage(spark, docs, "").write.parquet(f"{scratch}/{k}")
+        docs = spark.read.parquet(f"{scratch}/{k}")
+        if stage is keep_one_of_similar:
+            assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(set(rows))
+    assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(want)
