@@ -23,8 +23,10 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("br img input wbr hr meta link source area base col embed track".split())
 #: Elements, and words in classes, ids and roles, that enclose what is not main text.
+#: Names such as has-sidebar and no-comments tell of a layout, not of what is enclosed.
 ASIDE = frozenset("nav header footer aside form button menu dialog iframe".split())
-HINT = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|copyright|disclaimer|footer|header|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sidebar|social|sponsor\w*|subscribe|widget)\b", re.I)
+NEVER_ASIDE = frozenset("body html article main h1 h2 h3 h4 h5 h6".split())
+HINT = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(?<!\bhas-)(?<!\bno-)(?<!\bwith-)(?<!\bwithout-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|copyright|disclaimer|footer|header|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sidebar|social|sponsor\w*|subscribe|widget)\b", re.I)
 
 #: Labelled blocks: words and link share of the block, the one before and the one
 #: after, whether an element marks it as an aside, whether it is in an article, main text.
@@ -80,7 +82,7 @@ def blocks(page: str) -> list[tuple[str, float, bool, bool]]:
     out: list[tuple[str, float, bool, bool]] = []
     parts: list[tuple[str, bool]] = []
     stack: list[tuple[str, bool, bool]] = [("", False, False)]
-    link = False
+    link = met_article = False
 
     def close() -> None:
         text = " ".join(html.unescape("".join(p for p, _ in parts)).split())
@@ -111,9 +113,14 @@ def blocks(page: str) -> list[tuple[str, float, bool, bool]]:
         else:
             if name == "p" and stack[-1][0] == "p" or name == "li" and stack[-1][0] == "li":
                 stack.pop()
+            if name == "main" or name == "article" and not met_article:
+                met_article = True
+                # What holds the page's first article is no aside, whatever its class says; later ones may be comments.
+                if not any(outer in ASIDE and outer != "form" for outer, _, _ in stack):
+                    stack = [(outer, False, within) for outer, _, within in stack]
             _, aside, article = stack[-1]
             # An article's own header holds its title.
-            marked = name in ASIDE and not (name == "header" and article) or name not in ("body", "html", "article", "main") and bool(HINT.search(m[4]))
+            marked = name in ASIDE and not (name == "header" and article) or name not in NEVER_ASIDE and bool(HINT.search(m[4]))
             stack.append((name, aside or marked, article or name in ("article", "main")))
     parts.append((page[at:], link))
     close()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recallspark.llm.byte_bpe import PATTERN, decode, encode, read_ranks
 from recallspark.llm.fingerprints import edited_fingerprints
-from recallspark.llm.main_text import extract_text
+from recallspark.llm.main_text import LABELLED, extract_text, grow, main_text
 from recallspark.llm.mixing import mix_sources
 from recallspark.llm.products import top_products
 from recallspark.llm.toxicity import fit, held_out, score
@@ -72,6 +72,14 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id int, html string")).collect() if r.page_id < 4} == {1: "A & B\nFirst bold text.\nYes.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("wrapper", ['div class="layout has-sidebar"', 'div class="post no-comments"', 'div class="content sidebar-right"', 'div id="menu"', "form"])
+@pytest.mark.parametrize("element", ["article", "main"])
+def test_wrappers_do_not_hide_an_article(wrapper, element):
+    page = f"""<{wrapper}><{element}><h1 class="page-header">A title</h1><p>{"Some words of text. " * 9}</p></{element}>
+        <div class="comments"><article><p>I disagree with all of this.</p></article></div></{wrapper.split()[0]}>"""
+    assert main_text(page, grow(LABELLED)) == "A title\n" + ("Some words of text. " * 9).strip()
+
+
 def test_urls_are_judged_by_the_lists_of_their_day(spark):
     day = lambda n: datetime(2024, 1, n)
     entries = spark.createDataFrame([("spam", "bad.example", day(5), "add"), ("spam", "bad.example", day(9), "remove"), ("adult", "ok.example/x", day(1), "add"), (None, "ok.example", day(1), "add")],
