@@ -34,10 +34,11 @@ def validity(entries: DataFrame) -> DataFrame:
 
     ``entries`` has list, pattern, changed_at and action (add or remove). The
     latest change counts; of changes at one time a removal wins. Entries with a
-    null list, pattern, time or action are void."""
-    changes = entries.dropna(subset=["list", "pattern", "changed_at", "action"]).groupBy("list", "pattern", "changed_at").agg(F.max("action").alias("action"))
+    null list, pattern, time or action are void. Case counts in paths, not in hosts."""
+    pattern = F.concat(F.lower(F.regexp_extract("pattern", "^[^/]*", 0)), F.regexp_extract("pattern", "(?s)/.*", 0))
+    changes = entries.dropna(subset=["list", "pattern", "changed_at", "action"]).withColumn("pattern", pattern).groupBy("list", "pattern", "changed_at").agg(F.max("action").alias("action"))
     following = F.lead("changed_at").over(Window.partitionBy("list", "pattern").orderBy("changed_at"))
-    return changes.select("list", F.lower("pattern").alias("pattern"), "action", F.col("changed_at").alias("since"), following.alias("until")).filter("action = 'add'").drop("action")
+    return changes.select("list", "pattern", "action", F.col("changed_at").alias("since"), following.alias("until")).filter("action = 'add'").drop("action")
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame, url_col: str = "url", time_col: str = "fetched_at") -> DataFrame:

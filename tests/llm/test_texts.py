@@ -89,6 +89,14 @@ def test_urls_are_judged_by_the_lists_of_their_day(spark):
     assert sorted((r.id, r.lists) for r in found) == [(1, []), (2, ["spam"]), (2, ["spam"]), (3, []), (4, ["adult"]), (5, []), (6, [])]
 
 
+def test_case_counts_in_paths_but_not_in_hosts(spark):
+    day = lambda n: datetime(2024, 1, n)
+    entries = spark.createDataFrame([("spam", "Bad.example/News", day(1), "add"), ("spam", "bad.example/News", day(5), "remove")], "list string, pattern string, changed_at timestamp, action string")
+    captures = [(1, "http://bad.example/News/1", day(2)), (2, "http://BAD.example/news/1", day(2)), (3, "http://bad.example/News/1", day(6))]
+    found = judge_captures(spark.createDataFrame(captures, "id int, url string, fetched_at timestamp"), entries).collect()
+    assert sorted((r.id, r.blocked) for r in found) == [(1, True), (2, False), (3, False)]
+
+
 @pytest.mark.parametrize("spread", [0.01, 1.0])
 def test_highest_products(spark, spread):
     rng = np.random.default_rng(3)
