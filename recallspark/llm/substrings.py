@@ -1,8 +1,9 @@
 """Remove long word sequences that an earlier document already has.
 
-Reference passages become suffix automata, built shard by shard as documents
-come in order of id; each document is streamed through the automaton of the
-passages before it for its matching statistics (the longest match ending at
+Identical passages, and those of crowded anchors, are settled by 64-bit hashes
+(see ``repeats``). Of the rest, reference passages become suffix automata, built
+shard by shard as documents come in order of id; each later passage is streamed
+through the automaton of those before it for its matching statistics (the longest match ending at
 each word), and stretches of ``size`` or more matched words are removed.
 
 A shard is the set of passages that share an anchor, so a document meets only

@@ -1,6 +1,7 @@
 """Remove long byte strings that an earlier document already has.
 
-Passages that can repeat are dealt to tasks by anchor; each task orders the
+Identical passages, and those of crowded anchors, are settled by 64-bit hashes
+(see ``repeats``). The rest are dealt to tasks by anchor; each task orders the
 suffixes of its share with the difference-cover method: suffixes at two of
 every three positions are ranked by triples, recursively by the names of the
 triples, the rest follow from those ranks and are merged in. Strings that
