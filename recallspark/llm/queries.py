@@ -7,15 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recallspark.llm.alignment import aligned_tokens
 from recallspark.llm.byte_bpe import round_trip
 from recallspark.llm.fingerprints import edited_fingerprints
 from recallspark.llm.main_text import page_texts
 from recallspark.llm.mixing import mix_sources
 from recallspark.llm.products import top_products
+from recallspark.llm.quality_rules import judged_documents
 from recallspark.llm.similar import similar_groups
 from recallspark.llm.substrings import removed_passages
 from recallspark.llm.suffixes import removed_strings
 from recallspark.llm.toxicity import toxicity_scores
+from recallspark.llm.vector_codes import coded_vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +69,20 @@ def top_k_search(spark: SparkSession, folder: str) -> DataFrame:
 def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of all web pages."""
     return page_texts(table(spark, folder, "pages"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in all documents. Both
+    vocabularies lie in the folder that TOKENIZER_DIR names."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return aligned_tokens(table(spark, folder, "documents"), *files)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors as codes of eight bytes."""
+    return coded_vectors(table(spark, folder, "embeddings"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements, failed rules and verdict of all documents."""
+    return judged_documents(table(spark, folder, "documents"))
