@@ -9,9 +9,7 @@ invisible to other executors of a real cluster.
 
 from __future__ import annotations
 
-import importlib
 import os
-import shutil
 import tempfile
 import uuid
 
@@ -36,24 +34,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/recallspark/{job}/{uuid.uuid4().hex}"
-
-
-_SHIPPED: set[tuple[str, str]] = set()
-
-
-def ship_package(spark: SparkSession, package: str) -> None:
-    """Make a local Python package importable by executor Python workers.
-
-    The package folder is zipped once per session into the shared root and
-    added with ``addPyFile``, as ``--py-files`` would at submit time.
-    """
-    key = (spark.sparkContext.applicationId, package)
-    if key in _SHIPPED:
-        return
-    module = importlib.import_module(package)
-    folder = os.path.dirname(os.path.abspath(module.__file__))
-    staging = tempfile.mkdtemp(prefix="recallspark-ship-")
-    archive = shutil.make_archive(f"{staging}/{package.replace('.', '_')}", "zip",
-                                  root_dir=os.path.dirname(folder), base_dir=os.path.basename(folder))
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(key)

@@ -1,206 +1,165 @@
-"""The paged enforcement API as a Spark data source, and the restartable pull.
-
-The API pages through records ``limit`` at a time with an offset ``skip`` that
-may not exceed a cap, so a pull is split by initiation year, one input
-partition per year: executors page through their years in parallel, each
-with its own pause between requests. A year ends on HTTP 404 or on a page
-with fewer records than the page size; other HTTP errors fail the task (and
-Spark retries it). A year whose next offset would pass the cap fails loudly
-instead of silently dropping records.
-
-``pull_pages`` lands responses in waves of years. Each wave is one committed
-write, so after a stop a rerun reads what already landed, skips finished
-years, resumes unfinished ones after their last landed page, and never
-fetches a landed page again. The HTTP client is pluggable through the
-``transport`` option (``module:factory``), so the connector can be replayed
-offline.
+"""Pull all records of a paged enforcement API, restartable at any point.
+
+The API answers a request for a range of initiation dates with at most ``limit``
+records from the offset ``skip`` on, and the range's total; offsets end at a
+cap. A pull first asks for totals only and halves every range that offsets can't
+reach the end of. Ranges and totals are written as the pull's plan, so all its
+pages are known before the first is fetched, and can be fetched in any order.
+
+Responses land as they came, unreadable ones too. What the plan has and the
+landed pages don't is fetched next, whether the reason is a cut-off response or
+a stopped run. The manifest is written last: a pull with one is complete.
+
+A fetcher is a function that turns a table of requests into their responses.
+``http_fetcher`` sends them from the executors; other sources of answers, such
+as an archive, can take its place.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import importlib
-import json
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from recallspark.plans.workspace import ship_package
+from recallspark.sources.committed import read_committed, write_committed
+from recallspark.sources.pages import result_count
 
-PAGE_SCHEMA = "year int, skip bigint, http_status int, body string, fetched_at timestamp"
+#: A request: an inclusive range of dates (yyyyMMdd, or NULL for all records), an offset and a page size.
+REQUEST = "start string, end string, skip bigint, limit int"
+RESPONSE = f"{REQUEST}, http_status int, body string, fetched_at timestamp"
+PLAN = "start string, end string, total bigint, source_url string, pulled_at string, first_year int, last_year int"
+Fetcher = Callable[[DataFrame], DataFrame]
 
-DEFAULT_PAGE_SIZE = 1000
-DEFAULT_OFFSET_CAP = 25_000
-#: Requests for a page before an unreadable answer fails the pull.
+PAGE_SIZE = 1000
+OFFSET_CAP = 25_000
+#: Times a page is asked for before an unreadable answer fails the pull.
 ATTEMPTS = 3
-
-
-class HttpTransport:
-    """GET one page of one initiation year from the live API."""
-
-    def __init__(self, options: Mapping[str, str]):
-        self.url = options["url"]
-        self.timeout = float(options.get("timeout", "30"))
-        self.pause = float(options.get("pause", "0.3"))
-
-    def fetch(self, year: int, skip: int, limit: int) -> tuple[int, str]:
-        query = urllib.parse.urlencode({
-            "search": f"recall_initiation_date:[{year}0101 TO {year}1231]",
-            "limit": limit,
-            "skip": skip,
-        })
-        try:
-            with urllib.request.urlopen(f"{self.url}?{query}", timeout=self.timeout) as resp:
-                status, body = resp.status, resp.read().decode("utf-8")
-        except urllib.error.HTTPError as err:
-            status, body = err.code, err.read().decode("utf-8", errors="replace")
-        time.sleep(self.pause)
-        return status, body
-
-
-def make_transport(options: Mapping[str, str]):
-    spec = options.get("transport", "http")
-    if spec == "http":
-        return HttpTransport(options)
-    module, _, factory = spec.partition(":")
-    return getattr(importlib.import_module(module), factory)(options)
-
-
-def record_count(body: str) -> int | None:
-    """Number of records in a page body; None when it has no results array."""
-    try:
-        results = json.loads(body).get("results")
-    except (ValueError, AttributeError):
-        return None
-    return len(results) if isinstance(results, list) else None
-
-
-class YearPartition(InputPartition):
-    def __init__(self, year: int, start: int):
-        super().__init__((year, start))
-        self.year = year
-        self.start = start
-
-
-class RecallApiReader(DataSourceReader):
-    def __init__(self, options: Mapping[str, str]):
-        self.options = dict(options)
-        self.page_size = int(self.options.get("page_size", DEFAULT_PAGE_SIZE))
-        self.offset_cap = int(self.options.get("offset_cap", DEFAULT_OFFSET_CAP))
-        self.work = json.loads(self.options["work"])
-
-    def partitions(self):
-        return [YearPartition(int(y), int(s)) for y, s in self.work]
-
-    def read(self, partition: YearPartition) -> Iterator[tuple]:
-        transport = make_transport(self.options)
-        skip = partition.start
-        while True:
-            for _ in range(ATTEMPTS):
-                status, body = transport.fetch(partition.year, skip, self.page_size)
-                n = record_count(body) if status == 200 else None
-                if status != 200 or n is not None:
-                    break
-            else:
-                # A page cut off in transit says nothing about what follows it.
-                raise RuntimeError(f"unreadable page for year {partition.year} at offset {skip}")
-            yield (partition.year, skip, status, body, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-            if status == 404:
-                return
-            if status != 200:
-                raise RuntimeError(f"HTTP {status} for year {partition.year} at offset {skip}")
-            if n < self.page_size:
-                return
-            skip += self.page_size
-            if skip > self.offset_cap:
-                raise RuntimeError(
-                    f"year {partition.year} has more records than the offset cap allows; split its date range"
-                )
-
-
-class RecallApiDataSource(DataSource):
-    """``spark.read.format('recall_api')``: one row per fetched page."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "recall_api"
-
-    def schema(self) -> str:
-        return PAGE_SCHEMA
-
-    def reader(self, schema) -> RecallApiReader:
-        return RecallApiReader(self.options)
-
-
-def _landed(spark: SparkSession, landing: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(landing)
-    except AnalysisException:
-        return None
-
-
-def remaining_work(landed: DataFrame | None, years: list[int], page_size: int) -> list[tuple[int, int]]:
-    """(year, next offset) for every year not yet finished, from the landed pages."""
-    if landed is None:
-        return [(y, 0) for y in years]
-    n = F.json_array_length(F.get_json_object("body", "$.results"))
-    ended = (F.col("http_status") == 404) | ((F.col("http_status") == 200) & F.coalesce(n < page_size, F.lit(False)))
-    state = {
-        r["year"]: (r["done"], r["last"])
-        for r in landed.groupBy("year").agg(F.max(ended).alias("done"), F.max(F.when(n.isNotNull(), F.col("skip"))).alias("last")).collect()
-    }
-    work = []
-    for y in years:
-        done, last = state.get(y, (False, None))
-        if not done:
-            work.append((y, 0 if last is None else int(last) + page_size))
-    return work
-
-
-def pull_pages(spark: SparkSession, out_dir: str, years: list[int], options: Mapping[str, str],
-               wave_size: int = 8, pulled_at: str | None = None) -> DataFrame:
-    """Land every page of the given years under ``out_dir/pages`` (partitioned
-    by year) and write the pull's manifest; resumable with the same ``out_dir``."""
-    ship_package(spark, "recallspark")
-    spark.dataSource.register(RecallApiDataSource)
-    landing = f"{out_dir}/pages"
-    page_size = int(options.get("page_size", DEFAULT_PAGE_SIZE))
-    work = remaining_work(_landed(spark, landing), years, page_size)
-    for i in range(0, len(work), wave_size):
-        wave = work[i:i + wave_size]
-        pages = spark.read.format("recall_api").options(**options, work=json.dumps(wave)).load()
-        named = pages.withColumn(
-            "page_name", F.format_string("%d_page_%06d.json", F.col("year"), F.col("skip"))
-        )
-        named.write.mode("append").partitionBy("year").parquet(landing)
-    landed = spark.read.parquet(landing)
-    manifest_dir = f"{out_dir}/manifest"
-    if _landed_json(spark, manifest_dir) is None:
-        year_totals = landed.groupBy("year").agg(
-            F.max(F.get_json_object("body", "$.meta.results.total").cast("long")).alias("t")
-        )
-        manifest = landed.agg(
-            F.sort_array(F.collect_list(F.when(F.col("http_status") == 200, F.col("page_name")))).alias("pages"),
-        ).crossJoin(year_totals.agg(F.sum("t").alias("total_reported_by_api"))).select(
-            F.lit(options.get("url")).alias("source_url"),
-            F.lit(pulled_at or dt.datetime.now(dt.timezone.utc).isoformat()).alias("pulled_at"),
-            F.col("total_reported_by_api").cast("long"),
-            F.array(F.lit(min(years)), F.lit(max(years))).alias("years_covered"),
-            "pages",
-        )
-        manifest.coalesce(1).write.mode("errorifexists").json(manifest_dir)
-    return landed.select("page_name", "year", "skip", "http_status", "fetched_at")
-
-
-def _landed_json(spark: SparkSession, path: str) -> DataFrame | None:
+#: Pages fetched between two writes; a stop loses no more than these.
+WAVE = 200
+
+
+def http_fetcher(url: str, timeout: float = 30.0, pause: float = 0.3, clients: int = 4) -> Fetcher:
+    """Ask the API at ``url``, with so many clients at once and a pause after each request."""
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            answers = []
+            for start, end, skip, limit in zip(batch["start"], batch["end"], batch["skip"], batch["limit"], strict=True):
+                search = {} if start is None else {"search": f"recall_initiation_date:[{start} TO {end}]"}
+                query = urllib.parse.urlencode(search | {"limit": limit, "skip": skip})
+                try:
+                    with urllib.request.urlopen(f"{url}?{query}", timeout=timeout) as answer:
+                        answers.append((answer.status, answer.read().decode("utf-8", errors="replace")))
+                except urllib.error.HTTPError as error:
+                    answers.append((error.code, error.read().decode("utf-8", errors="replace")))
+                time.sleep(pause)
+            yield batch.assign(http_status=[s for s, _ in answers], body=[b for _, b in answers], fetched_at=pd.Timestamp.now("UTC"))
+
+    return lambda requests: requests.repartition(clients).mapInPandas(ask, RESPONSE)
+
+
+def halves(start: str, end: str) -> list[tuple[str, str]]:
+    """Two ranges that cover a range of dates without a gap."""
+    first, last = (dt.datetime.strptime(d, "%Y%m%d").date() for d in (start, end))
+    middle = first + (last - first) // 2
+    text = lambda d: d.isoformat().replace("-", "")
+    return [(start, text(middle)), (text(middle + dt.timedelta(1)), end)]
+
+
+def is_landed() -> Column:
+    """Whether a response settles its request: records, or word that there are none."""
+    return (F.col("http_status") == 404) | (F.col("http_status") == 200) & result_count().isNotNull()
+
+
+def refuse_errors(responses: DataFrame) -> None:
+    """Fail on HTTP errors other than 404."""
+    error = responses.filter(~F.col("http_status").isin(200, 404)).select("http_status", "start", "end", "skip").first()
+    if error:
+        raise RuntimeError("HTTP {} for initiation dates {} to {} at offset {}".format(*error))
+
+
+def totals(spark: SparkSession, fetch: Fetcher, ranges: Sequence[tuple[str | None, str | None]]) -> list[int]:
+    """How many records each range holds, by asking for one record of it."""
+    found: dict[tuple[str | None, str | None], int] = {}
+    for _ in range(ATTEMPTS):
+        requests = spark.createDataFrame([(*r, 0, 1) for r in ranges if r not in found], REQUEST)
+        total = F.when(F.col("http_status") == 404, F.lit(0)).otherwise(F.get_json_object("body", "$.meta.results.total").cast("long"))
+        answers = spark.createDataFrame(fetch(requests).select("start", "end", "skip", "http_status", F.when(is_landed(), total).alias("total")).toArrow())
+        refuse_errors(answers)
+        found |= {(r["start"], r["end"]): r["total"] for r in answers.filter("total is not null").collect()}
+        if len(found) == len(set(ranges)):
+            return [found[r] for r in ranges]
+    raise RuntimeError(f"no readable total for initiation dates {next(r for r in ranges if r not in found)}")
+
+
+def plan_ranges(spark: SparkSession, fetch: Fetcher, first_year: int, last_year: int, reach: int) -> list[tuple[str, str, int]]:
+    """Ranges of at most ``reach`` records that cover each year, and all dates before and after, with their totals."""
+    years = [(f"{y}0101", f"{y}1231") for y in range(first_year, last_year + 1)]
+    ranges, planned = [("00010101", f"{first_year - 1}1231"), *years, (f"{last_year + 1}0101", "99991231")], []
+    while ranges:
+        counted = list(zip(ranges, totals(spark, fetch, ranges), strict=True))
+        planned += [(*r, total) for r, total in counted if total <= reach]
+        beyond = [r for r, total in counted if total > reach]
+        for start, end in beyond:
+            if start == end:
+                raise ValueError(f"{start} has more records than offsets can reach")
+        ranges = [half for r in beyond for half in halves(*r)]
+    return sorted(planned)
+
+
+def pull_pages(spark: SparkSession, out_dir: str, fetch: Fetcher, source_url: str, first_year: int, last_year: int, pulled_at: str | None = None,
+               page_size: int = PAGE_SIZE, offset_cap: int = OFFSET_CAP, wave: int = WAVE) -> DataFrame:
+    """Land every page of the API under ``out_dir``, and a manifest.
+
+    Running it again with the same folder goes on where the last run stopped and
+    fetches no landed page again. Returns the landed pages: page_name, start,
+    end, skip, fetched_at and body. Records without a whole initiation date are
+    in no range; only the manifest's total, that of a request without a range,
+    counts them. An HTTP error other than 404, a page that stays unreadable, and
+    a single day beyond the reach of offsets end the run with an error.
+    """
+    plan = read_committed(spark, out_dir, "plan")
+    if plan is None:
+        everything = [(None, None, totals(spark, fetch, [(None, None)])[0])]
+        ranges = plan_ranges(spark, fetch, first_year, last_year, offset_cap + page_size)
+        about = (source_url, pulled_at or dt.datetime.now(dt.timezone.utc).isoformat(), first_year, last_year)
+        plan = write_committed(spark.createDataFrame([(*r, *about) for r in everything + ranges], PLAN).coalesce(1), out_dir, "plan")
+    skips = F.explode(F.sequence(F.lit(0).cast("long"), F.col("total") - 1, F.lit(page_size).cast("long")))
+    wanted = plan.filter("start is not null and total > 0").select("start", "end", skips.alias("skip"), F.lit(page_size).alias("limit"))
+    tried: dict[tuple, int] = {}
+    while missing := missing_pages(wanted, landed_pages(spark, out_dir)).orderBy("start", "skip").limit(wave).collect():
+        for request in missing:
+            tried[request] = tried.get(request, 0) + 1
+            if tried[request] > ATTEMPTS:
+                raise RuntimeError("unreadable page for initiation dates {} to {} at offset {}".format(*request))
+        name = F.format_string("%s-%s_page_%06d.json", "start", "end", "skip")
+        fetch(spark.createDataFrame(missing, REQUEST)).withColumn("page_name", name).write.mode("append").parquet(f"{out_dir}/pages")
+        refuse_errors(spark.read.parquet(f"{out_dir}/pages").join(spark.createDataFrame(missing, REQUEST), ["start", "end", "skip"], "left_semi").join(
+            landed_pages(spark, out_dir), ["start", "end", "skip"], "left_anti"))
+    pages = landed_pages(spark, out_dir)
+    if read_committed(spark, out_dir, "manifest") is None:
+        write_committed(pages.select("page_name", result_count().cast("long").alias("records"), "fetched_at"), out_dir, "manifest_pages")
+        manifest = plan.filter("start is null").select("source_url", "pulled_at", F.col("total").alias("total_reported_by_api"), F.array("first_year", "last_year").alias("years_covered"))
+        write_committed(manifest.withColumn("pages", F.lit(pages.count())), out_dir, "manifest")
+    return pages
+
+
+def missing_pages(wanted: DataFrame, landed: DataFrame) -> DataFrame:
+    return wanted.join(landed.select("start", "end", "skip"), ["start", "end", "skip"], "left_anti").select("start", "end", "skip", "limit")
+
+
+def landed_pages(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The landed responses that settle their request."""
+    columns = ["page_name", "start", "end", "skip", "fetched_at", "body"]
     try:
-        return spark.read.json(path)
+        return spark.read.parquet(f"{out_dir}/pages").filter(is_landed()).select(columns)
     except AnalysisException:
-        return None
+        return spark.createDataFrame([], f"page_name string, {RESPONSE}").select(columns)
