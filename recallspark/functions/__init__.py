@@ -4,12 +4,13 @@ with no Python UDF."""
 
 from recallspark.functions.buckets import size_bucket_label, size_bucket_order, size_bucket_domain
 from recallspark.functions.dates import parse_ymd, days_between
-from recallspark.functions.numbers import pct_half_even, round_half_even
+from recallspark.functions.numbers import grouped_digits, pct_half_even, round_half_even
 from recallspark.functions.severity import is_class_i, rank_of, severity_score
 from recallspark.functions.text import reason_category, python_regex
 
 __all__ = [
     "days_between",
+    "grouped_digits",
     "is_class_i",
     "parse_ymd",
     "pct_half_even",

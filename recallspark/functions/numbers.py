@@ -28,3 +28,8 @@ def pct_half_even(num: Column | str, den: Column | str) -> Column:
 def round_half_even(x: Column | str, scale: int = 1) -> Column:
     """Round a DOUBLE half to even; exact for quarter-step values such as quartiles."""
     return F.bround(_col(x).cast("double"), scale)
+
+
+def grouped_digits(n: Column | str) -> Column:
+    """A whole number as text with a comma before every third digit, whatever the machine's language."""
+    return F.regexp_replace(_col(n).cast("string"), r"(?<=[0-9])(?=(?:[0-9]{3})+\z)", ",")

@@ -111,6 +111,23 @@ def clean_recalls(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return df.select(*RECALLS_COLUMNS, *keep)
 
 
+def landed_selection(state: str | None = None, lo: str | None = None, hi: str | None = None) -> Column:
+    """A condition on landed text that every recall of a selection meets (ISO dates, inclusive).
+
+    Cleaning hides dates and states from the scan. This weaker condition stands
+    before it, so that files and row groups without a match are skipped; the
+    selection itself is still applied to the cleaned rows. Recalls with a known
+    fix always pass."""
+    met = F.lit(True)
+    if state is not None:
+        met = met & (F.col("state") == F.lit(state)) & (F.col("country") == F.lit(rules.US_COUNTRY))
+    if lo is not None:
+        met = met & (F.col("recall_initiation_date") >= F.lit(lo.replace("-", "")))
+    if hi is not None:
+        met = met & (F.col("recall_initiation_date") <= F.lit(hi.replace("-", "")))
+    return met | F.col("recall_number").isin(list(rules.KNOWN_FIXES))
+
+
 def cleaning_report(raw: DataFrame, recalls: DataFrame) -> DataFrame:
     """One-row audit of the cleaning step.
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from recallspark import rules
 from recallspark.functions import (
     days_between,
+    grouped_digits,
     is_class_i,
     pct_half_even,
     round_half_even,
@@ -104,6 +105,18 @@ def kpis(recalls: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def headline_texts(figures: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The headline figures as a page prints them, and the date of the base pull."""
+    pulled = pulls.where(F.col("pull_id") == F.lit(1)).agg(F.max(F.substring("pulled_at", 1, 10)).alias("pull_date"))
+    return figures.crossJoin(pulled).select(
+        grouped_digits("total_recalls").alias("total_recalls"),
+        grouped_digits("total_events").alias("total_events"),
+        *(F.date_format(c, "yyyy-MM-dd").alias(c) for c in ("date_min", "date_max")),
+        "pull_date",
+        *(F.col(c).cast("string").alias(c) for c in ("not_yet_classified_count", "max_event_size")),
+    )
+
+
 def _ranked(df: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:
     """Top ``k`` rows of an already-aggregated (small) frame, with a 1-based rank.
 

@@ -50,6 +50,13 @@ FROM (SELECT count(*)::BIGINT AS total_recalls, count(*) FILTER (WHERE classific
      (SELECT count(*)::BIGINT AS total_events, max(num_recalls)::BIGINT AS max_event_size FROM recall_events) e
 """
 
+DASHBOARD_HEADLINE_TEXTS_SQL = f"""
+SELECT format('{{:,}}', total_recalls) AS total_recalls, format('{{:,}}', total_events) AS total_events, date_min::VARCHAR AS date_min, date_max::VARCHAR AS date_max,
+       (SELECT substr(pulled_at, 1, 10) FROM pulls WHERE pull_id = 1) AS pull_date, not_yet_classified_count::VARCHAR AS not_yet_classified_count,
+       max_event_size::VARCHAR AS max_event_size
+FROM ({KPIS_SQL})
+"""
+
 TOP_STATES_SQL = f"""
 WITH {RECALL_EVENTS_CTES_SQL}
 SELECT rank, state, recalls FROM (

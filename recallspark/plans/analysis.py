@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recallspark.operators import clusters, models
+from recallspark.operators import clusters, lifetimes, models, reach, repairs
 from recallspark.plans import tables
 
 
@@ -28,3 +28,28 @@ def resolution_time_model(spark: SparkSession, folder: str) -> DataFrame:
 def resolution_model_error(spark: SparkSession, folder: str) -> DataFrame:
     """Error of the resolution-time model on held-out recalls, next to that of the mean."""
     return models.resolution_model_error(tables.recalls(spark, folder))
+
+
+def resolution_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of recalls still open after each number of days, by severity class."""
+    return lifetimes.resolution_survival(tables.recalls(spark, folder), tables.pulls(spark, folder))
+
+
+def open_recalls_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Recalls that stood open at each month's end, by severity class."""
+    return lifetimes.open_recalls_by_month(tables.recalls(spark, folder), tables.pulls(spark, folder))
+
+
+def distribution_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Recalls that reached each state, beside those of firms that sit there."""
+    return reach.distribution_reach(tables.recalls(spark, folder))
+
+
+def propose_date_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Initiation dates that can't be right, with the dates that the records justify."""
+    return repairs.propose_date_repairs(tables.recall_raw(spark, folder))
+
+
+def standardise_firms(spark: SparkSession, folder: str) -> DataFrame:
+    """Each spelling of a firm under the firm's most frequent one."""
+    return repairs.standardise_firms(tables.recall_raw(spark, folder))

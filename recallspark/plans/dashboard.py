@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recallspark.operators import summaries as S
+from recallspark.operators.cleaning import landed_selection
 from recallspark.operators.rollup import build_recall_events
 from recallspark.plans import tables
 from recallspark.plans.workspace import shared_root
@@ -19,6 +20,11 @@ def kpis(spark: SparkSession, folder: str) -> DataFrame:
     return S.kpis(tables.recalls(spark, folder), tables.recall_events(spark, folder))
 
 
+def dashboard_headline_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline figures as printed texts."""
+    return S.headline_texts(kpis(spark, folder), tables.pulls(spark, folder))
+
+
 def top_states(spark: SparkSession, folder: str) -> DataFrame:
     """The fifteen cleaned states with the most recalls."""
     return S.top_states(tables.recalls(spark, folder), 15)
@@ -78,7 +84,8 @@ def event_size_bucket(spark: SparkSession, folder: str) -> DataFrame:
 
 def recalls_in_date_range(spark: SparkSession, folder: str) -> DataFrame:
     """Recalls initiated from 2015-01-01 to 2019-12-31 inclusive."""
-    return S.recalls_in_date_range(tables.recalls(spark, folder), DATE_RANGE_LO, DATE_RANGE_HI)
+    landed = landed_selection(lo=DATE_RANGE_LO, hi=DATE_RANGE_HI)
+    return S.recalls_in_date_range(tables.recalls(spark, folder, landed), DATE_RANGE_LO, DATE_RANGE_HI)
 
 
 def state_resolution_box_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recallspark.operators import cleaning, rollup
+from recallspark.operators import cleaning, documents, rollup
 from recallspark.plans import tables
 from recallspark.plans.workspace import new_run_dir
 from recallspark.sources.files import read_json_report, write_json_report, write_table
@@ -36,8 +36,7 @@ def build_recall_events(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def _written(report: DataFrame, name: str) -> DataFrame:
-    path = f"{new_run_dir(report.sparkSession, name)}/{name}"
-    write_json_report(report, path)
+    path = write_json_report(report, f"{new_run_dir(report.sparkSession, name)}/{name}")
     return read_json_report(report.sparkSession, path, report.schema)
 
 
@@ -56,3 +55,12 @@ def events_report(spark: SparkSession, folder: str) -> DataFrame:
 def terminated_without_date(spark: SparkSession, folder: str) -> DataFrame:
     """Events marked Terminated that have no termination date."""
     return rollup.terminated_without_date(tables.recall_events(spark, folder))
+
+
+def audit_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write both reports as complete JSON documents, with counts by reason
+    category and the rollup's rules in words, and return these parts as read back."""
+    raw, recalls = tables.recall_raw(spark, folder), tables.recalls(spark, folder)
+    figures = documents.with_category_counts(cleaning.cleaning_report(raw, recalls), recalls)
+    rules = documents.with_rules(rollup.events_report(recalls, tables.recall_events(spark, folder)))
+    return documents.document_entries(_written(figures, "cleaning_report"), _written(rules, "events_report"))

@@ -44,8 +44,7 @@ def export_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def _csv_round_trip(name: str, written: DataFrame, path: str, schema) -> DataFrame:
     spark = written.sparkSession
-    write_csv(written, path)
-    read = read_csv(spark, path, schema)
+    read = read_csv(spark, write_csv(written, path), schema)
     mismatched = empty_as_null(read).exceptAll(empty_as_null(written))
     return (
         written.agg(F.count(F.lit(1)).cast("long").alias("rows_written"))

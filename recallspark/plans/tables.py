@@ -9,7 +9,7 @@ queries from the written tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from recallspark.operators.cleaning import clean_recalls
 from recallspark.operators.rollup import build_recall_events
@@ -28,9 +28,11 @@ def pulls(spark: SparkSession, folder: str) -> DataFrame:
     return read_pulls(spark, folder)
 
 
-def recalls(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned recalls fact over every raw row, repeats kept."""
-    return clean_recalls(read_recall_raw(spark, folder))
+def recalls(spark: SparkSession, folder: str, landed: Column | None = None) -> DataFrame:
+    """The cleaned recalls fact over every raw row, repeats kept, or over those
+    that a condition on the landed text keeps (see :func:`landed_selection`)."""
+    raw = read_recall_raw(spark, folder)
+    return clean_recalls(raw if landed is None else raw.where(landed))
 
 
 def recall_events(spark: SparkSession, folder: str) -> DataFrame:

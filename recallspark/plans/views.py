@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recallspark.operators import approx, audit, views
+from recallspark.operators.cleaning import landed_selection
 from recallspark.plans import tables
 from recallspark.plans.workspace import new_run_dir
 from recallspark.sources.files import write_table
@@ -52,7 +53,8 @@ def _selection():
 
 def cross_filter_recalls(spark: SparkSession, folder: str) -> DataFrame:
     """Recalls of California initiated 2010-2020."""
-    return views.cross_filter_recalls(tables.recalls(spark, folder), _selection())
+    landed = landed_selection(SELECTED_STATE, SELECTED_FROM, SELECTED_TO)
+    return views.cross_filter_recalls(tables.recalls(spark, folder, landed), _selection())
 
 
 def cross_filter_events(spark: SparkSession, folder: str) -> DataFrame:

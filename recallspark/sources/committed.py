@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -40,12 +41,16 @@ def read_committed(spark: SparkSession, base: str, name: str) -> DataFrame | Non
     return None if path is None else spark.read.parquet(path)
 
 
-def write_committed(df: DataFrame, base: str, name: str) -> DataFrame:
-    """Write ``df`` as a new version of ``name`` and commit it; return the committed table."""
-    spark = df.sparkSession
+def commit(df: DataFrame, base: str, name: str, save: Callable[[DataFrameWriter, str], None]) -> str:
+    """Save ``df`` as a new version of ``name`` and commit it; return the version's path."""
     stamp = _stamp()
     path = f"{base}/{name}/v-{stamp}"
-    df.write.mode("errorifexists").parquet(path)
-    record = spark.createDataFrame([(f"{stamp}\t{path}",)], "value string")
+    save(df.write.mode("errorifexists"), path)
+    record = df.sparkSession.createDataFrame([(f"{stamp}\t{path}",)], "value string")
     record.coalesce(1).write.mode("errorifexists").text(f"{base}/{name}/_commits/{stamp}")
-    return spark.read.parquet(path)
+    return path
+
+
+def write_committed(df: DataFrame, base: str, name: str) -> DataFrame:
+    """Write ``df`` as a new version of ``name`` and commit it; return the committed table."""
+    return df.sparkSession.read.parquet(commit(df, base, name, lambda writer, path: writer.parquet(path)))

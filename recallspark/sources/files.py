@@ -1,42 +1,38 @@
 """File sinks and typed readers: Parquet tables, JSON reports and CSV folders.
 
-Writes go through Spark's commit protocol: a job's files appear only when the
-job commits, so a stopped write leaves no half table under the final name
-(the ``_SUCCESS`` marker tells a complete table from an aborted attempt).
+Each write is a new committed version (see :mod:`recallspark.sources.committed`),
+so the one before stays readable whatever happens to the write.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recallspark.sources.committed import commit, write_committed
+
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and return the written table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``path`` and return it."""
+    return write_committed(df, *path.rsplit("/", 1))
 
 
-def write_json_report(report: DataFrame, path: str) -> None:
-    """Write a (one-row) report as a JSON document, keeping NULL fields."""
-    report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+def write_json_report(report: DataFrame, path: str) -> str:
+    """Write a (one-row) report as a JSON document, keeping NULL fields; return where it lies."""
+    return commit(report.coalesce(1), *path.rsplit("/", 1), lambda writer, version: writer.option("ignoreNullFields", "false").json(version))
 
 
 def read_json_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
-def write_csv(df: DataFrame, path: str, date_format: str = "yyyy-MM-dd") -> None:
+def write_csv(df: DataFrame, path: str, date_format: str = "yyyy-MM-dd") -> str:
     """Headered CSV with ISO dates; fields holding commas, quotes or line breaks
-    are quoted, white space is never trimmed and NULL is an empty field."""
-    (
-        df.write.mode("overwrite")
+    are quoted, white space is never trimmed and NULL is an empty field.
+    Returns where the files lie."""
+    return commit(df, *path.rsplit("/", 1), lambda writer, version: (
+        writer
         .option("header", "true")
         .option("dateFormat", date_format)
         .option("escape", '"')
@@ -45,8 +41,8 @@ def write_csv(df: DataFrame, path: str, date_format: str = "yyyy-MM-dd") -> None
         .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", "")
         .option("emptyValue", '""')
-        .csv(path)
-    )
+        .csv(version)
+    ))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, date_format: str = "yyyy-MM-dd") -> DataFrame:

@@ -4,6 +4,7 @@ and the weekly counts, over views named after the landed tables."""
 from __future__ import annotations
 
 from recallspark.operators.cleaning import RECALLS_FROM_RAW_SQL
+from recallspark.operators.rollup import RECALL_EVENTS_FROM_RECALLS_SQL
 from recallspark.schemas import RAW_RECORD_FIELDS
 
 _RECORD_TYPE = "[{" + ", ".join(f'"{f}": "VARCHAR"' for f in RAW_RECORD_FIELDS) + "}]"
@@ -92,3 +93,28 @@ SELECT date_trunc('week', report_date)::DATE AS week_start, count(*)::BIGINT AS
        count(*) FILTER (WHERE classification = 'Class I')::BIGINT AS class_i
 FROM recalls WHERE report_date IS NOT NULL GROUP BY 1
 """
+
+REFRESH_RECALL_EVENTS_SQL = f"""
+WITH recalls AS ({MERGE_REFRESH_PULL_SQL}),
+recall_events AS ({RECALL_EVENTS_FROM_RECALLS_SQL}),
+refreshed AS (SELECT event_id, bool_or(source = 'refresh') AS refreshed FROM recalls WHERE event_id IS NOT NULL GROUP BY event_id)
+SELECT e.*, r.refreshed FROM recall_events e JOIN refreshed r USING (event_id)
+"""
+
+RECALL_VERSION_HISTORY_SQL = f"""
+WITH {_VERSIONS_SQL},
+seen AS (
+  SELECT recall_number, tier, fetched, status, classification, termination_date,
+         coalesce(fetched, (SELECT pulled_at::TIMESTAMPTZ FROM pulls WHERE pull_id = 1)) AS valid_from
+  FROM (SELECT *, row_number() OVER (PARTITION BY recall_number, tier, fetched ORDER BY page DESC, pos DESC,
+                                     {", ".join(c + " DESC NULLS LAST" for c in _COLS.split(", "))}) AS rn_time FROM v)
+  WHERE rn_time = 1),
+marked AS (
+  SELECT *, row_number() OVER w = 1
+         OR lag(status) OVER w IS DISTINCT FROM status OR lag(classification) OVER w IS DISTINCT FROM classification
+         OR lag(termination_date) OVER w IS DISTINCT FROM termination_date AS changed
+  FROM seen WINDOW w AS (PARTITION BY recall_number ORDER BY tier, fetched))
+SELECT recall_number, (row_number() OVER w)::INTEGER AS version, status, classification, termination_date,
+       timezone('UTC', valid_from) AS valid_from, timezone('UTC', lead(valid_from) OVER w) AS valid_to
+FROM marked WHERE changed WINDOW w AS (PARTITION BY recall_number ORDER BY tier, fetched)
+"""
