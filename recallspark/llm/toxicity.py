@@ -23,6 +23,9 @@ from recallspark.llm.hashing import BASE, SpanHash, find_words, mix, text_batche
 
 #: Labelled texts of each class to learn from.
 SAMPLE = 4000
+#: Characters of the longest text to learn from. With SAMPLE it bounds what the
+#: driver holds; scoring reads texts of any length.
+LONGEST = 20_000
 BUCKETS = 2**18
 PREFIXES = (4, 5, 6)
 SIZE = 8
@@ -162,7 +165,8 @@ def best_threshold(scores: np.ndarray, toxic: np.ndarray, default: float) -> flo
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = SAMPLE) -> Network:
-    """Train on up to ``sample`` labelled texts of each class, picked by a hash of the id.
+    """Train on up to ``sample`` labelled texts of each class, picked by a hash of the id,
+    but for those of more than LONGEST characters.
 
     Rows without an id or a label are not used. If a class is missing, the
     network calls no text toxic."""
@@ -178,7 +182,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
             packed = pa.array([words[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("_id"), batch.column("_toxic"), packed], ["_id", "_toxic", "words"])
 
-    sampled = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text")).join(F.broadcast(picked), "_id").select("_id", "_toxic", "_text")
+    sampled = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text")).filter(F.length("_text") <= LONGEST).join(F.broadcast(picked), "_id").select("_id", "_toxic", "_text")
     rows = sampled.mapInArrow(features, StructType(sampled.schema.fields[:2]).add("words", "binary")).toArrow().sort_by([("_id", "ascending"), ("words", "ascending")])
     toxic = rows["_toxic"].to_numpy() == 1
     if not len(toxic) or toxic.all() or not toxic.any():
