@@ -18,15 +18,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|select|svg|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S | re.I)
+#: Elements whose content is no text of the page.
+HIDDEN = frozenset("script style template noscript textarea select svg title".split())
+NAME = re.compile(r"(/?)([a-z][^\s/>]*+)", re.I)
+PLAIN = re.compile(r"[^>\"']*+")
+ATTRIBUTE = re.compile(r"([^\s=/>\"']++)\s*+(?:=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"'>]++)))?")
 #: Elements that stay within a line of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("br img input wbr hr meta link source area base col embed track".split())
 #: Elements, and words in classes, ids and roles, that enclose what is not main text.
-#: Names such as has-sidebar and no-comments tell of a layout, not of what is enclosed.
 ASIDE = frozenset("nav header footer aside form button menu dialog iframe".split())
 NEVER_ASIDE = frozenset("body html article main h1 h2 h3 h4 h5 h6".split())
-HINT = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(?<!\bhas-)(?<!\bno-)(?<!\bwith-)(?<!\bwithout-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|copyright|disclaimer|footer|header|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sidebar|social|sponsor\w*|subscribe|widget)\b", re.I)
+#: Elements that hold text rather than a part of the page. A name such as social-history tells
+#: what such a text is about; only a whole name that is a hint marks it.
+TEXTUAL = frozenset("p li dd dt td th pre blockquote figcaption".split()) | INLINE
+HINT = re.compile(r"ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|copyright|disclaimer|footer|header|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sidebar|social|sponsor\w*|subscribe|widget", re.I)
+#: Names such as has-sidebar and no-comments tell of a layout, not of what is enclosed.
+LAYOUT = frozenset("has no with without".split())
 
 #: Labelled blocks: words and link share of the block, the one before and the one
 #: after, whether an element marks it as an aside, whether it is in an article, main text.
@@ -34,14 +42,21 @@ LABELLED = np.array([
     # Articles: headings, long and short paragraphs, lists of links in the text.
     (9, 0, 14, 0, 120, 0, 0, 1, 1), (120, 0, 9, 0, 80, 0, 0, 1, 1), (2, 0, 80, 0, 45, 0, 0, 1, 1), (1, 0, 30, 0, 12, 0, 0, 1, 1),
     (3, 0, 1, 1, 3, 0, 0, 1, 1), (7, 0, 2, 1, 90, 0, 0, 1, 1), (1, 0, 1, 1, 1, 0, 0, 1, 1), (5, 0, 60, 0, 1, 1, 0, 1, 1),
+    # The first and the last block of a page, and text before, after and between lists of links.
+    (60, 0, 0, 0, 0, 0, 0, 1, 1), (90, 0, 5, 0, 0, 0, 0, 1, 1), (4, 0, 0, 0, 30, 0, 0, 1, 1), (80, 0, 3, 0, 2, 1, 0, 1, 1), (50, 0, 4, 1, 3, 1, 0, 1, 1), (3, 0, 1, 1, 0, 0, 0, 1, 1), (6, 1, 4, 1, 0, 0, 0, 1, 1),
+    (2, 1, 50, 0, 2, 1, 0, 1, 1), (2, 1, 2, 1, 1, .9, 0, 1, 1), (2, 1, 4, 0, 90, 0, 0, 1, 1), (5, .8, 60, 0, 0, 0, 0, 1, 1), (1, 1, 0, 0, 0, 0, 0, 1, 1),
     (45, .1, 2, 0, 60, 0, 0, 1, 1), (12, .5, 60, 0, 9, 1, 0, 1, 1), (3, 1, 40, 0, 50, 0, 0, 1, 1), (70, 0, 12, 0, 10, .2, 0, 1, 1),
     # Asides, inside and outside articles.
     (1, 1, 0, 0, 1, 1, 1, 0, 0), (1, 1, 1, 1, 1, 1, 1, 0, 0), (8, 0, 1, 1, 9, 0, 1, 0, 0), (14, 0, 70, 0, 0, 0, 1, 0, 0), (60, 0, 9, 0, 5, 0, 1, 0, 0),
     (12, 0, 45, 0, 60, 0, 1, 1, 0), (50, 0, 20, 0, 30, 0, 1, 1, 0), (3, 1, 20, 0, 2, 1, 1, 1, 0), (25, .1, 70, 0, 18, 0, 1, 1, 0),
     # Pages without an article element: running text and its short neighbours, against link lists and stray lines.
     (90, 0, 6, 0, 70, 0, 0, 0, 1), (70, .05, 90, 0, 40, 0, 0, 0, 1), (25, 0, 70, 0, 30, 0, 0, 0, 1), (30, .1, 25, 0, 4, 0, 0, 0, 1), (18, 0, 40, 0, 35, .1, 0, 0, 1),
+    (60, 0, 0, 0, 0, 0, 0, 0, 1), (80, 0, 5, 0, 0, 0, 0, 0, 1), (40, 0, 70, 0, 2, 1, 0, 0, 1), (50, 0, 2, 1, 3, 1, 0, 0, 1), (5, 0, 1, 1, 60, 0, 0, 0, 1), (3, 0, 50, 0, 45, 0, 0, 0, 1), (16, 0, 4, 0, 0, 0, 0, 0, 1),
+    (90, .1, 2, .5, 80, .1, 0, 0, 1), (20, 0, 9, 1, 90, 1, 0, 0, 1), (15, .1, 9, .5, 1, 0, 0, 0, 1), (40, .2, 1, 1, 1, 1, 0, 0, 1), (15, 0, 80, .5, 2, .5, 0, 0, 1), (25, .1, 20, 1, 0, 0, 0, 0, 1),
     (2, 1, 1, 1, 2, 1, 0, 0, 0), (4, 1, 2, 1, 90, 0, 0, 0, 0), (20, .9, 30, 0, 15, 1, 0, 0, 0), (5, 0, 2, 1, 3, 1, 0, 0, 0), (6, 0, 3, .8, 0, 0, 0, 0, 0), (30, .8, 4, 1, 12, .9, 0, 0, 0),
 ], float)
+#: Whatever a block outside looks like, in an article it would be main text.
+LABELLED = np.concatenate((LABELLED, [[*row[:6], 0, 1, 1] for row in LABELLED if not row[6] and not row[8]]))
 
 
 @dataclass
@@ -55,7 +70,7 @@ class Node:
     high: Node | None = None
 
 
-def grow(rows: np.ndarray, depth: int = 5) -> Node:
+def grow(rows: np.ndarray, depth: int = 8) -> Node:
     """A tree that splits where the classes part best (Gini impurity)."""
     y = rows[:, -1]
     node = Node(bool(y.mean() >= 0.5))
@@ -77,11 +92,67 @@ def classify(node: Node, row: list[float]) -> bool:
     return node.label
 
 
+def tag_end(page: str, at: int, unclosed: set[str]) -> int:
+    """Where a tag ends, past its >, or the end of the page. A quote that is
+    never closed is a letter like any other; ``unclosed`` remembers such quotes."""
+    while True:
+        at = PLAIN.match(page, at).end()
+        if at == len(page) or page[at] == ">":
+            return min(at + 1, len(page))
+        quote = page[at]
+        closing = -1 if quote in unclosed else page.find(quote, at + 1)
+        if closing < 0:
+            unclosed.add(quote)
+        at = max(closing, at) + 1
+
+
+def tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
+    """Text, or the parts of a tag (whether it is an ending, its name and
+    attributes), in the order of the page and in time that grows with its length."""
+    at, start, unclosed = 0, 0, set()
+    lower = page.lower() if len(page.lower()) == len(page) else page
+    while (start := page.find("<", start)) >= 0:
+        tag, end = NAME.match(page, start + 1), -1
+        if not tag and page[start + 1 : start + 2] not in ("!", "?", "/"):
+            start += 1
+            continue
+        if start > at:
+            yield page[at:start], False, "", ""
+        if tag:
+            name, end = tag[2].lower(), tag_end(page, tag.end(), unclosed)
+            if name in HIDDEN and not tag[1]:
+                closing = lower.find(f"</{name}", end)
+                end = tag_end(page, closing, unclosed) if closing >= 0 else len(page)
+            else:
+                yield "", bool(tag[1]), name, page[tag.end() : end - 1]
+        else:
+            mark = "-->" if page.startswith("<!--", start) else ">"
+            end = page.find(mark, start + 2)
+            end = end + len(mark) if end >= 0 else len(page)
+            yield "", False, "", ""
+        at = start = end
+    if at < len(page):
+        yield page[at:], False, "", ""
+
+
+def hinted(name: str, attributes: str) -> bool:
+    """Whether a class, id or role says that an element is no main text."""
+    if "=" not in attributes:
+        return False
+    for m in ATTRIBUTE.finditer(attributes):
+        if m[1].lower() in ("class", "id", "role"):
+            for value in (m[2] or m[3] or m[4] or "").split():
+                parts = value.split("-")
+                if HINT.fullmatch(value) or name not in TEXTUAL and any(HINT.fullmatch(p) and (not k or parts[k - 1].lower() not in LAYOUT) for k, p in enumerate(parts)):
+                    return True
+    return False
+
+
 def blocks(page: str) -> list[tuple[str, float, bool, bool]]:
     """Text, link share, marked as an aside, and inside an article, of each block."""
     out: list[tuple[str, float, bool, bool]] = []
     parts: list[tuple[str, bool]] = []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    stack: list[tuple[str, bool, bool]] = [("page", False, False)]
     link = met_article = False
 
     def close() -> None:
@@ -91,20 +162,20 @@ def blocks(page: str) -> list[tuple[str, float, bool, bool]]:
             out.append((text, len(linked) / len(text), *stack[-1][1:]))
         parts.clear()
 
-    at = 0
-    for m in TOKEN.finditer(page):
-        if m.start() > at:
-            parts.append((page[at : m.start()], link))
-        at = m.end()
-        ending, name = m[2], (m[3] or "").lower()
+    for text, ending, name, attributes in tokens(page):
+        if text:
+            parts.append((text, link))
+            continue
         if name == "a":
             link = not ending
-        if not name or name in INLINE and (name in VOID or not HINT.search(m[4])):
+        marked = not ending and hinted(name, attributes)
+        # A marked element within a line, such as an advert, is a block of its own, with all that it holds.
+        if not name or name in INLINE and (name in VOID or not marked and stack[-1][0] not in INLINE):
             if name == "br":
                 parts.append((" ", link))
             continue
         close()
-        if name in VOID or name in INLINE:
+        if name in VOID:
             continue
         if ending:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name), 0)
@@ -120,9 +191,8 @@ def blocks(page: str) -> list[tuple[str, float, bool, bool]]:
                     stack = [(outer, False, within) for outer, _, within in stack]
             _, aside, article = stack[-1]
             # An article's own header holds its title.
-            marked = name in ASIDE and not (name == "header" and article) or name not in NEVER_ASIDE and bool(HINT.search(m[4]))
+            marked = name in ASIDE and not (name == "header" and article) or name not in NEVER_ASIDE and marked
             stack.append((name, aside or marked, article or name in ("article", "main")))
-    parts.append((page[at:], link))
     close()
     return out
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import random
+import time
 from datetime import datetime
 
 import numpy as np
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from recallspark.llm.byte_bpe import PATTERN, decode, encode, read_ranks
 from recallspark.llm.fingerprints import edited_fingerprints
-from recallspark.llm.main_text import LABELLED, extract_text, grow, main_text
+from recallspark.llm.main_text import LABELLED, classify, extract_text, grow, main_text
 from recallspark.llm.mixing import mix_sources
 from recallspark.llm.products import top_products
 from recallspark.llm.toxicity import fit, held_out, score
@@ -80,6 +82,48 @@ def test_wrappers_do_not_hide_an_article(wrapper, element):
     assert main_text(page, grow(LABELLED)) == "A title\n" + ("Some words of text. " * 9).strip()
 
 
+PROSE = ("Some words of plain text. " * 12).strip()
+#: Made-up pages with other layouts than a plain article, and the text that each must give.
+PAGES = {
+    "list of links in an article": (f"<nav><a>Home</a></nav><article><h1>Title</h1><p>{PROSE}</p><ul><li><a>one</a></li><li><a>two</a></li></ul></article><footer>us</footer>", ["Title", PROSE, "one", "two"]),
+    "linked source line": (f"<article><h1>Title</h1><p>{PROSE}</p><p><a>Source</a></p><p>{PROSE}</p></article><footer>us</footer>", ["Title", PROSE, "Source", PROSE]),
+    "nothing after the article": (f"<article><h1>Title</h1><p>{PROSE}</p><p>{PROSE}</p></article>", ["Title", PROSE, PROSE]),
+    "teaser after one paragraph": (f"<article><p>{PROSE}</p></article><a>More</a>", [PROSE]),
+    "name that only resembles an aside": (f'<article><p class="social-history">{PROSE}</p><p class="ad">Buy</p></article>', [PROSE]),
+    "advert within a line": (f'<article><p>{PROSE} <span class="ad">Buy <span>this</span> now</span></p></article>', [PROSE]),
+    "no article element": (f"<ul><li><a>Home</a></li><li><a>News</a></li></ul><div><h2>Title</h2><p>{PROSE}</p><p>{PROSE}</p></div>", ["Title", PROSE, PROSE]),
+    "quote that never closes": (f'<article><p title="x>{PROSE}</p></article>', [PROSE]),
+    "signs that are no tags": ("<article><p>a < b and c > d</p></article>", ["a < b and c > d"]),
+}
+
+
+@pytest.mark.parametrize("name", PAGES)
+def test_articles_are_whole_on_other_layouts(name):
+    page, want = PAGES[name]
+    assert main_text(page, grow(LABELLED)).split("\n") == want
+
+
+def test_all_text_of_an_article_is_kept_whatever_stands_around_it():
+    tree, rng = grow(LABELLED), random.Random(1)
+    shape = lambda: [rng.choice([0, 1, 2, 5, 9, 20, 80, 300]), rng.choice([0, 0.1, 0.5, 1])]
+    for _ in range(3000):
+        around = [*shape(), *shape(), *shape()]
+        assert classify(tree, [*around, 0, 1]) and not classify(tree, [*around, 1, 1]) and not classify(tree, [*around, 1, 0])
+
+
+@pytest.mark.parametrize("part", ['<p title="' + "id=a " * 200_000 + '">', "<a " * 300_000, '<p class="' * 100_000, "<" * 300_000, "<!--" * 200_000, "<script>" * 100_000, "<p x" + " " * 500_000 + ">"])
+def test_time_grows_with_the_length_of_a_page(part):
+    start = time.process_time()
+    main_text(part + PROSE, grow(LABELLED))
+    assert time.process_time() - start < 3
+
+
+def test_pages_without_rows_and_with_columns_of_the_same_name(spark):
+    layout = "page_id long, html string, text string, url string"
+    assert extract_text(spark.createDataFrame([], layout)).collect() == []
+    assert [tuple(r) for r in extract_text(spark.createDataFrame([(1, f"<p>{PROSE}</p>", "old", "u")], layout)).collect()] == [(1, "u", PROSE)]
+
+
 def test_urls_are_judged_by_the_lists_of_their_day(spark):
     day = lambda n: datetime(2024, 1, n)
     entries = spark.createDataFrame([("spam", "bad.example", day(5), "add"), ("spam", "bad.example", day(9), "remove"), ("adult", "ok.example/x", day(1), "add"), (None, "ok.example", day(1), "add")],
