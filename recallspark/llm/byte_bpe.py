@@ -4,8 +4,8 @@ Words are the matches of the vocabulary's split pattern. Each distinct frequent
 word is encoded once: a higher-order function folds over its bytes, merging at
 each step the neighbours whose joint rank is least, with the ranks as a literal
 lookup. Documents then look their words up; words outside the bounded table of
-frequent ones are merged by the same rule in the task that meets them, so every
-text is encoded whole.
+frequent ones are merged by the same rule in the task that meets them, all of a
+batch side by side, so every text is encoded whole.
 Decoding puts the byte strings of the ids together.
 """
 
@@ -21,10 +21,13 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
+from recallspark.llm.packed import slots
+from recallspark.plans.workspace import new_run_dir
+
 #: Contractions, then runs of letters, numbers or other signs with at most one
 #: space before them, then white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -92,29 +95,55 @@ def folded(word: Column, rank: Callable[[Column], Column]) -> Column:
     return F.when(whole.isNotNull(), F.array(whole)).otherwise(F.transform(last[0]["t"], rank))
 
 
-class Vocabulary(dict):
-    """Token ids by word: the frequent words, and others as texts bring them."""
-
-    def __init__(self, frequent: dict[str, list[int]], ranks: dict[bytes, int]):
-        super().__init__(frequent)
-        self.ranks = ranks
-
-    def __missing__(self, word: str) -> list[int]:
-        none, rank, raw = 2**31, self.ranks.get, word.encode()
-        parts = [raw] if raw in self.ranks else [bytes((b,)) for b in raw]
-        pairs = [rank(a + b, none) for a, b in zip(parts, parts[1:], strict=False)]
-        while pairs and (least := min(pairs)) < none:
-            i = pairs.index(least)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            del pairs[i]
-            if i:
-                pairs[i - 1] = rank(parts[i - 1] + parts[i], none)
-            if i < len(pairs):
-                pairs[i] = rank(parts[i] + parts[i + 1], none)
-        ids = [self.ranks[p] for p in parts]
-        if len(self) < REMEMBERED:
-            self[word] = ids
-        return ids
+def pair_ranks(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of ids that merge (as left * 2**32 + right, sorted) and the id that each pair makes."""
+    found = {ranks[t[:k]] << 32 | ranks[t[k:]]: r for t, r in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks}
+    pairs = np.array(sorted(found), np.int64)
+    return pairs, np.array([found[p] for p in pairs.tolist()], np.int64)
+
+
+def merge_words(words: list[str], ranks: dict[bytes, int], pairs: np.ndarray, made: np.ndarray) -> Iterator[tuple[str, bytes]]:
+    """The words with their token ids (as int32 bytes), in the order in which they are done.
+
+    All words take their next merge together: of each, the leftmost pair of least rank."""
+    none = np.int64(2**31 - 1)
+    raw = [w.encode() for w in words]
+    single = np.array([ranks[bytes((b,))] for b in range(256)], np.int64)
+
+    def rank(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        key = left << 32 | right
+        at = np.minimum(np.searchsorted(pairs, key), len(pairs) - 1)
+        return np.where(pairs[at] == key, made[at], none) if len(pairs) else np.full(len(key), none)
+
+    whole = [ranks.get(r) for r in raw]
+    yield from ((w, np.int32(k).tobytes()) for w, k in zip(words, whole, strict=True) if k is not None)
+    open_ = [k for k, known in enumerate(whole) if known is None and raw[k]]
+    token = single[np.frombuffer(b"".join(raw[k] for k in open_), np.uint8)]
+    size, number = np.array([len(raw[k]) for k in open_], np.int64), np.array(open_, np.int64)
+    start = np.cumsum(size) - size
+    joint = np.full(len(token), none)
+    joint[:-1] = rank(token[:-1], token[1:])
+    joint[start + size - 1] = none
+    while len(number):
+        least = np.minimum.reduceat(joint << 32 | np.arange(len(token)), start)
+        done = least >> 32 == none
+        if done.any():
+            for k, a, n in zip(number[done].tolist(), start[done].tolist(), size[done].tolist(), strict=True):
+                yield words[k], token[a : a + n].astype(np.int32).tobytes()
+            stay = np.repeat(~done, size)
+            token, joint, number, size = token[stay], joint[stay], number[~done], size[~done]
+            start = np.cumsum(size) - size
+            continue
+        at = least & 0xFFFFFFFF
+        token[at] = least >> 32
+        last = at + 2 == start + size
+        joint[at] = np.where(last, none, rank(token[at], token[np.minimum(at + 2, len(token) - 1)]))
+        before = at[at > start] - 1
+        joint[before] = rank(token[before], token[before + 1])
+        stay = np.ones(len(token), bool)
+        stay[at + 1] = False
+        token, joint, size = token[stay], joint[stay], size - 1
+        start = np.cumsum(size) - size
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pattern: str = PATTERN) -> DataFrame:
@@ -132,19 +161,30 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pat
                 counts.clear()
         yield pa.RecordBatch.from_arrays([pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
-    frequent = docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT)
-    known = {r["word"]: r["ids"] for r in frequent.select("word", fold_merges(F.col("word"), rank_table(ranks)).alias("ids")).collect()}
+    out = new_run_dir(docs.sparkSession, "words")
+    docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{out}/counts")
+    counts = docs.sparkSession.read.parquet(f"{out}/counts")
+    # From a small table of counts: the least count from which on there are no more than FREQUENT words.
+    above = F.sum("words").over(Window.orderBy(F.desc("n")))
+    enough = counts.groupBy("n").agg(F.count("*").alias("words")).select("n", above.alias("above")).filter(F.col("above") <= FREQUENT).agg(F.min("n")).first()[0]
+    frequent = counts.filter(F.col("n") >= F.lit(enough)).repartition(slots(docs.sparkSession), "word").select("word", fold_merges(F.col("word"), rank_table(ranks)).alias("ids")).toArrow()
+    known = {w.as_py(): np.array(ids.values, np.int32).tobytes() for w, ids in zip(frequent["word"], frequent["ids"], strict=True)}
     kept = [f for f in docs.schema.fields if f.name not in (text_col, "ids")]
+    pairs, made = pair_ranks(ranks)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, words = regex.compile(pattern).findall, Vocabulary(known, ranks)
+        find, ids = regex.compile(pattern).findall, dict(known)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                ids = [np.fromiter(chain.from_iterable(map(words.__getitem__, find(t.as_py() or ""))), np.int32) for t in part.column(text_col)]
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))],
+                words = [find(t.as_py() or "") for t in part.column(text_col)]
+                ids.update(merge_words(list(set(chain.from_iterable(words)).difference(ids)), ranks, pairs, made))
+                found = [b"".join(map(ids.__getitem__, w)) for w in words]
+                ends = np.cumsum([0, *map(len, found)]) // 4
+                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(found), np.int32)))],
                                                  [*(f.name for f in kept), "ids"])
+                if len(ids) > REMEMBERED:
+                    ids = dict(known)
 
     return docs.select(*(f.name for f in kept), text_col).mapInArrow(look_up, StructType(list(kept)).add("ids", ArrayType(IntegerType())))
 
