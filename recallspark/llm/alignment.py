@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recallspark.llm.byte_bpe import PATTERN
 from recallspark.llm.hashing import text_batches
 from recallspark.plans.workspace import new_run_dir
 
 #: Token ends in a piece of the merge.
 PIECE = 2**16
+ENDLESS = re.compile(r"\s{50000}")
 
 
 def byte_letters() -> dict[str, int]:
@@ -40,15 +43,40 @@ def byte_letters() -> dict[str, int]:
 
 
 def byte_level_tokens(vocabulary: str) -> list[bytes]:
-    """Bytes of each id of a byte-level vocabulary (JSON text of a tokenizer)."""
-    letters, ids = byte_letters(), json.loads(vocabulary)["model"]["vocab"]
+    """Bytes of each id of a byte-level vocabulary (JSON text of a tokenizer);
+    none for special tokens, which no text gives."""
+    letters, given = byte_letters(), json.loads(vocabulary)
+    ids, special = given["model"]["vocab"], {t["id"] for t in given["added_tokens"]}
     out = [b""] * (max(ids.values(), default=-1) + 1)
     for token, k in ids.items():
-        if all(c in letters for c in token):
+        if k not in special:
             out[k] = bytes(letters[c] for c in token)
     return out
 
 
+def merged_by_id(vocabulary: str) -> bool:
+    """Whether merges come in the order of the ids that they make, so that ids can serve as ranks."""
+    model = json.loads(vocabulary)["model"]
+    made = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    return made == sorted(made)
+
+
+def byte_level_encoder(vocabulary: str, ranks: dict[bytes, int] | None) -> Callable[[str], list[int]]:
+    """A function that gives the ids of a text. With ranks, a faster library does
+    the same work, but for texts with endless white space, which it can't split."""
+    from tiktoken import Encoding
+    from tokenizers import Tokenizer
+
+    @cache
+    def plain() -> Tokenizer:
+        made = Tokenizer.from_str(vocabulary)
+        made.encode_special_tokens = True
+        return made
+
+    fast = ranks and Encoding("byte level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: plain().encode(text, add_special_tokens=False).ids if not fast or ENDLESS.search(text) else fast.encode_ordinary(text)
+
+
 def piece_tokens(model: bytes) -> list[bytes]:
     """Bytes of each id of a sentence piece model."""
     from sentencepiece import SentencePieceProcessor
@@ -140,18 +168,16 @@ def aligned_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, id_co
     length_a, length_b = (np.diff(np.frombuffer(t.buffers()[1], np.int32)[: len(t) + 1]).astype(np.int64) for t in (tokens_a, tokens_b))
     ids = range(max(len(tokens_a), len(tokens_b)))
     numbers = pa.array([f"{k}{mark}" for mark in ",|;" for k in ids])
-    width = len(tokens_b)
+    width, ranked = len(tokens_b), merged_by_id(vocabulary)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        cut_a, cut_b = Tokenizer.from_str(vocabulary), SentencePieceProcessor(model_proto=model)
-        cut_a.encode_special_tokens = True
+        cut_a = byte_level_encoder(vocabulary, {t.as_py(): k for k, t in enumerate(tokens_a) if t.as_py()} if ranked else None)
+        cut_b = SentencePieceProcessor(model_proto=model)
         for number, (batch, _, offsets) in enumerate(text_batches(batches)):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            a, first_a = flat([e.ids for e in cut_a.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)])
+            a, first_a = flat([cut_a(f" {t}") for t in texts])
             b, first_b = flat(cut_b.encode(texts, num_threads=1))
             size = np.where(np.diff(offsets) > 0, np.diff(offsets) + 1, 0)
             total = lambda x, first: np.diff(np.append(0, np.cumsum(x))[first])

@@ -8,7 +8,7 @@ import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from recallspark.llm.alignment import aligned_tokens, byte_letters, overlaps
+from recallspark.llm.alignment import aligned_tokens, byte_letters, byte_level_encoder, byte_level_tokens, merged_by_id, overlaps
 from tests.llm.rows import SCHEMA, documents
 
 
@@ -55,8 +55,8 @@ def walk(docs):
 def test_alignment_equals_a_walk_along_both_token_lists(spark):
     rows = documents()
     # Made up: special tokens as plain text, letters that a model may change, white space, and a repeated and a nameless row.
-    odd = ["<|endoftext|> and </s> <s>", "▁ low", "ﬁne ａｂ é", "  two  spaces\n\n\tend ", "日本語 🙂‍🙂", "\x00\x01 \x7f", "a" * 5000, "one"]
-    rows += [(100 + k, t, "s", "own", "own") for k, t in enumerate(odd)] + [(107, "one", "s", "own", "own"), (None, "no id", "s", "own", "own")]
+    odd = ["<|endoftext|> and </s> <s>", "▁ low", "ﬁne ａｂ é", "  two  spaces\n\n\tend ", "日本語 🙂‍🙂", "\x00\x01 \x7f", "a" * 5000, " " * 60000 + "x", "one"]
+    rows += [(100 + k, t, "s", "own", "own") for k, t in enumerate(odd)] + [(108, "one", "s", "own", "own"), (None, "no id", "s", "own", "own")]
     got = aligned_tokens(spark.createDataFrame(rows, SCHEMA), *files()).collect()
     assert sorted(map(tuple, got), key=str) == sorted(walk([r[:2] for r in rows]), key=str)
 
@@ -77,3 +77,15 @@ def test_cuts_of_the_merge_change_nothing():
         for piece in (1, 2, 3, 7):
             cut = overlaps(a, b, piece)
             assert sorted(zip(*cut[:2])) == sorted(zip(i, j)) and all(map(np.array_equal, cut[2:], (end_a, end_b)))
+
+
+def test_both_libraries_give_the_same_ids():
+    with open(files()[0], encoding="utf-8") as file:
+        vocabulary = file.read()
+    ranks = {t: k for k, t in enumerate(byte_level_tokens(vocabulary)) if t}
+    slow, fast = byte_level_encoder(vocabulary, None), byte_level_encoder(vocabulary, ranks)
+    assert merged_by_id(vocabulary)
+    for _, text, *_ in documents():
+        assert slow(text or "") == fast(text or "")
+    letters = "".join(f" a{chr(c)}b {chr(c)}{chr(c)}1" for c in range(1, 0x3000))
+    assert slow(letters) == fast(letters)
