@@ -34,9 +34,9 @@ SMALL = 32
 BLOCK = 2048
 #: Sets up to this size are told apart by an eighth of their bitmap, folded onto itself.
 SHORT = 700
-SHINGLES, PAIRS, MAPS, CROWDS = 0, 1, 2, 3
-MAP = np.dtype(f"V{BITS // 8}")
-ROW = {"doc": np.int64, "other": np.int64, "size": np.uint32, "shingle": np.uint64, "map": MAP}
+SHINGLES, PAIRS, MAPS, CROWDS, SHORT_PAIRS = 0, 1, 2, 3, 4
+MAP, FOLDED = np.dtype(f"V{BITS // 8}"), np.dtype(f"V{BITS // 64}")
+ROW = {"doc": np.int64, "other": np.int64, "size": np.uint32, "shingle": np.uint64, "map": MAP, "folded": FOLDED}
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,6 +84,11 @@ def most_common(size: np.ndarray, bits: np.ndarray, other_size: np.ndarray, othe
     return (size.astype(np.int64) + other_size - differ) // 2
 
 
+def fold(maps: np.ndarray) -> np.ndarray:
+    """Bitmaps folded onto an eighth of their width."""
+    return np.bitwise_or.reduce(np.ascontiguousarray(maps).view(np.uint8).reshape(-1, 8, BITS // 64), axis=1).view(FOLDED).ravel()
+
+
 def tiles_to_join(table: pa.Table) -> pa.Table:
     """Pairs of tiles, of the documents of two blocks, between which a link is possible."""
     own, low, high = (table[c].to_numpy() for c in ("own", "low", "high"))
@@ -224,7 +229,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             maps, pairs = gather(table, MAPS, {k: ROW[k] for k in ("doc", "size", "map")}), gather(table, PAIRS, {k: ROW[k] for k in ("doc", "other")})
             a, b = distinct_pairs(pairs["doc"], pairs["other"])
             at = find(maps, a)
-            yield scatter(slot_of(b, n), {"doc": a, "other": b, "size": maps["size"][at], "map": maps["map"][at]}, PAIRS, names=ROW)
+            size = maps["size"][at]
+            for kind, some in ((SHORT_PAIRS, size <= SHORT), (PAIRS, size > SHORT)):
+                bits = {"folded": fold(maps["map"])[at[some]]} if kind == SHORT_PAIRS else {"map": maps["map"][at[some]]}
+                yield scatter(slot_of(b[some], n), {"doc": a[some], "other": b[some], "size": size[some]} | bits, kind, names=ROW)
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Documents of crowded shingles, a row each."""
@@ -235,9 +243,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = gather(pa.Table.from_batches([batch]), MAPS, {k: ROW[k] for k in ("doc", "size", "map")})
-            maps = np.ascontiguousarray(rows["map"]).view(np.uint8).reshape(-1, 8, BITS // 64)
-            folded = [x.tobytes() for x in np.bitwise_or.reduce(maps, axis=1)]
-            full = [x.tobytes() if size > SHORT else b"" for x, size in zip(maps, rows["size"], strict=True)]
+            folded = [x.tobytes() for x in fold(rows["map"])]
+            full = [x.tobytes() if size > SHORT else b"" for x, size in zip(rows["map"], rows["size"], strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(rows["doc"]), pa.array(folded, pa.binary()), pa.array(full, pa.binary())], ["id", "folded", "map"])
 
     def missed(met: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -254,12 +261,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs whose bitmaps do not rule out a link: each bit that differs is a shingle not shared."""
         if (table := whole(batches)) is not None:
-            maps, pairs = gather(table, MAPS, {k: ROW[k] for k in ("doc", "size", "map")}), gather(table, PAIRS, {k: ROW[k] for k in ("doc", "other", "size", "map")})
-            at = find(maps, pairs["other"])
-            bits = lambda m: np.ascontiguousarray(m).view(np.uint64).reshape(len(m), BITS // 64)
-            most = most_common(pairs["size"], bits(pairs["map"]), maps["size"][at], bits(maps["map"][at]))
-            fit = may_link(pairs["size"], maps["size"][at], most)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs["doc"][fit]), pa.array(pairs["other"][fit])], ["a", "b"])
+            maps = gather(table, MAPS, {k: ROW[k] for k in ("doc", "size", "map")})
+            for kind, column, own in ((SHORT_PAIRS, "folded", fold(maps["map"])), (PAIRS, "map", maps["map"])):
+                pairs = gather(table, kind, {k: ROW[k] for k in ("doc", "other", "size", column)})
+                at = find(maps, pairs["other"])
+                bits = lambda m: np.ascontiguousarray(m).view(np.uint64).reshape(len(m), m.dtype.itemsize // 8)
+                most = most_common(pairs["size"], bits(pairs[column]), maps["size"][at], bits(own[at]))
+                fit = may_link(pairs["size"], maps["size"][at], most)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs["doc"][fit]), pa.array(pairs["other"][fit])], ["a", "b"])
 
     def gather_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send sets to their tiles: none for a document without a tile, one for equal sets of a batch."""
