@@ -47,7 +47,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url_col: str = "url"
 
     Captures without a URL or a time are not blocked. Captures of one URL at one
     time are judged once. A host with a large share of the captures is safe: the
-    join's sides are both plain shuffles, which Spark splits when skewed."""
+    first join's sides are both plain shuffles, which Spark splits when skewed."""
     asked = captures.select(F.col(url_col).alias("_url"), F.col(time_col).alias("_at")).dropna().distinct()
     held = validity(entries).alias("e")
     hits = (
