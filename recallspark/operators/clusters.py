@@ -13,8 +13,8 @@ propagation in rounds, all as DataFrame joins and partially aggregated
 Labels only decrease, so a round that leaves the label sum unchanged has
 converged. Each round's labels are checkpointed to the shared checkpoint
 folder, which cuts lineage so the plan does not grow with the round count.
-A hub firm with many events is never expanded into event pairs; its rows
-meet the label table in a join that adaptive execution splits when skewed.
+A hub firm with many events is never expanded into event pairs, but all its
+edges meet its label in one task.
 """
 
 from __future__ import annotations
