@@ -10,6 +10,7 @@ texts best. The language is told from the text's function words alone.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -179,7 +180,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_batches(batches, "_text"):
             words, first = word_features(data, offsets)
-            packed = pa.array([words[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
+            # Repeated words make these small; the driver's JVM copies them several times.
+            packed = pa.array([zlib.compress(words[a:b].tobytes(), 1) for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("_id"), batch.column("_toxic"), packed], ["_id", "_toxic", "words"])
 
     sampled = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text")).filter(F.length("_text") <= LONGEST).join(F.broadcast(picked), "_id").select("_id", "_toxic", "_text")
@@ -187,7 +189,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     toxic = rows["_toxic"].to_numpy() == 1
     if not len(toxic) or toxic.all() or not toxic.any():
         return Network(np.zeros((BUCKETS, SIZE), np.float32), [np.zeros((w, SIZE, FILTERS), np.float32) for w in WIDTHS], np.zeros(FILTERS * len(WIDTHS), np.float32), -4.0)
-    return train([np.frombuffer(x.as_buffer(), np.int32).reshape(-1, len(PREFIXES) + 1) for x in rows["words"]], toxic)
+    return train([np.frombuffer(zlib.decompress(x.as_buffer()), np.int32).reshape(-1, len(PREFIXES) + 1) for x in rows["words"]], toxic)
 
 
 def score(docs: DataFrame, net: Network, text_col: str = "text") -> DataFrame:
