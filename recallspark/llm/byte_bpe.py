@@ -35,8 +35,8 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 FREQUENT = 100_000
 #: Distinct words that a task remembers, some 150 MB.
 REMEMBERED = 500_000
-#: Lists that the literal rank table is spread over, so that a lookup scans one or two entries.
-BUCKETS = 2**16
+#: Maps that the literal rank table is spread over, so that a lookup scans a few entries.
+BUCKETS = 2**13
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -167,7 +167,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pat
     # From a small table of counts: the least count from which on there are no more than FREQUENT words.
     above = F.sum("words").over(Window.orderBy(F.desc("n")))
     enough = counts.groupBy("n").agg(F.count("*").alias("words")).select("n", above.alias("above")).filter(F.col("above") <= FREQUENT).agg(F.min("n")).first()[0]
-    frequent = counts.filter(F.col("n") >= F.lit(enough)).repartition(slots(docs.sparkSession), "word").select("word", fold_merges(F.col("word"), rank_table(ranks)).alias("ids")).toArrow()
+    counts.filter(F.col("n") >= F.lit(enough)).select("word").repartition(slots(docs.sparkSession), "word").write.parquet(f"{out}/frequent")
+    # Read back first: Spark describes a plan with a shuffle anew at every stage, each time with the whole literal.
+    frequent = docs.sparkSession.read.parquet(f"{out}/frequent").select("word", fold_merges(F.col("word"), rank_table(ranks)).alias("ids")).toArrow()
     known = {w.as_py(): np.array(ids.values, np.int32).tobytes() for w, ids in zip(frequent["word"], frequent["ids"], strict=True)}
     kept = [f for f in docs.schema.fields if f.name not in (text_col, "ids")]
     pairs, made = pair_ranks(ranks)
