@@ -13,6 +13,10 @@ from recallspark import rules
 from recallspark.operators.cleaning import RECALLS_FROM_RAW_SQL
 
 
+#: Recalls that began earlier don't count in trends.
+FIRST_MONTH = "2004-01-01"
+
+
 def with_pull_date(recalls: DataFrame, pulls: DataFrame) -> DataFrame:
     """Recalls with ``_pulled``, the date of the base pull."""
     date = pulls.where(F.col("pull_id") == F.lit(1)).agg(F.max(F.substring("pulled_at", 1, 10)).try_cast("date").alias("_pulled"))
@@ -58,6 +62,33 @@ def open_recalls_by_month(recalls: DataFrame, pulls: DataFrame) -> DataFrame:
     return filled.select("classification", "month", "opened", "closed", F.sum(F.col("opened") - F.col("closed")).over(by_month).alias("open_at_end"))
 
 
+def expected_recalls_by_month(recalls: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Recalls reported for each month, and how many to expect once late reports are in.
+
+    A month is expected to grow from its age on as older months did (the
+    chain-ladder estimate). Growth by a delay of k months is one plus the recalls
+    reported after k months, for each that was known before then in a month old
+    enough to tell. Everything past the first count works on months, not recalls.
+    """
+    month = lambda c: F.trunc(c, "month")
+    last = F.add_months(month("_pulled"), -1)
+    apart = lambda a, b: F.months_between(b, a).cast("int")
+    given = with_pull_date(recalls, pulls).select(month("recall_initiation_date").alias("month"), month("report_date").alias("_reported"), last.alias("_last")).where(
+        (F.col("month") >= F.lit(FIRST_MONTH).cast("date")) & (F.col("_reported") >= F.col("month")) & (F.col("_reported") <= F.col("_last")))
+    counted = given.groupBy("month", apart("month", "_last").alias("_age"), apart("month", "_reported").alias("_delay")).agg(F.count(F.lit(1)).alias("_n"))
+    # A recall becomes known at its delay, and tells nothing about delays above its month's age.
+    steps = F.array(F.struct(F.col("_delay").alias("k"), F.col("_n").alias("come"), F.lit(0).cast("long").alias("gone")),
+                    F.struct(F.col("_age").alias("k"), F.lit(0).cast("long").alias("come"), F.col("_n").alias("gone")))
+    by_delay = counted.select(F.explode(steps).alias("_s")).groupBy("_s.k").agg(F.sum("_s.come").alias("come"), F.sum("_s.gone").alias("gone"))
+    # One row a month of delay, so one task can order them all.
+    in_order = Window.orderBy("k")
+    known = F.sum(F.col("come") - F.col("gone")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    growth = by_delay.select("k", F.when(known > 0, F.lit(1.0) + F.col("come") / known).otherwise(1.0).alias("_growth")).select(
+        F.col("k").alias("_age"), F.coalesce(F.product("_growth").over(in_order.rowsBetween(1, Window.unboundedFollowing)), F.lit(1.0)).alias("_growth"))
+    months = counted.groupBy("month", "_age").agg(F.sum("_n").alias("reported"))
+    return months.join(growth, "_age").select("month", "reported", (F.col("reported") * F.col("_growth")).alias("expected"))
+
+
 # --- DuckDB reference SQL.
 
 _GIVEN = f"""
@@ -89,3 +120,14 @@ SELECT c.classification, m.month,
           AND (termination_date IS NULL OR termination_date >= m.month + INTERVAL 1 MONTH)) AS open_at_end
 FROM m CROSS JOIN c
 """
+
+EXPECTED_RECALLS_BY_MONTH_SQL = f"""
+WITH recalls AS ({RECALLS_FROM_RAW_SQL}),
+l AS (SELECT date_trunc('month', substr(pulled_at, 1, 10)::DATE) - INTERVAL 1 MONTH AS last FROM pulls WHERE pull_id = 1),
+g AS (SELECT date_trunc('month', recall_initiation_date)::DATE AS month, datediff('month', recall_initiation_date, report_date) AS delay, datediff('month', recall_initiation_date, last) AS age
+      FROM recalls, l WHERE recall_initiation_date >= DATE '{FIRST_MONTH}' AND date_trunc('month', report_date) <= last AND datediff('month', recall_initiation_date, report_date) >= 0),
+d AS (SELECT unnest(range(0, 600)) AS d),
+w AS (SELECT d, count(*) FILTER (WHERE delay <= d + 1) AS above, count(*) FILTER (WHERE delay <= d) AS below FROM d JOIN g ON age >= d + 1 GROUP BY d),
+m AS (SELECT month, age, count(*)::BIGINT AS reported FROM g GROUP BY ALL)
+SELECT month, reported, reported * coalesce((SELECT product(CASE WHEN below = 0 THEN 1 ELSE above / below END) FROM w WHERE w.d >= m.age), 1) AS expected FROM m
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recallspark.operators import clusters, lifetimes, models, reach, repairs
+from recallspark.operators import clusters, lifetimes, models, reach, recurrence, repairs, selections
 from recallspark.plans import tables
 
 
@@ -53,3 +53,18 @@ def propose_date_repairs(spark: SparkSession, folder: str) -> DataFrame:
 def standardise_firms(spark: SparkSession, folder: str) -> DataFrame:
     """Each spelling of a firm under the firm's most frequent one."""
     return repairs.standardise_firms(tables.recall_raw(spark, folder))
+
+
+def firm_repeat_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Events that repeat an earlier cause of the same firm."""
+    return recurrence.firm_repeat_causes(tables.recall_events(spark, folder), standardise_firms(spark, folder))
+
+
+def selection_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures for every selection of state, cause, class and year."""
+    return selections.selection_cube(tables.recalls(spark, folder))
+
+
+def expected_recalls_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Recalls by month, and how many to expect once late reports are in."""
+    return lifetimes.expected_recalls_by_month(tables.recalls(spark, folder), tables.pulls(spark, folder))

@@ -41,16 +41,23 @@ def read_committed(spark: SparkSession, base: str, name: str) -> DataFrame | Non
     return None if path is None else spark.read.parquet(path)
 
 
-def commit(df: DataFrame, base: str, name: str, save: Callable[[DataFrameWriter, str], None]) -> str:
-    """Save ``df`` as a new version of ``name`` and commit it; return the version's path."""
+def commit_version(spark: SparkSession, base: str, name: str, fill: Callable[[str], None]) -> str:
+    """Let ``fill`` write the folder of a new version of ``name``, then commit it; return its path.
+
+    Several tables in the folder are published together. If ``fill`` raises, nothing is."""
     stamp = _stamp()
     path = f"{base}/{name}/v-{stamp}"
-    save(df.write.mode("errorifexists"), path)
-    record = df.sparkSession.createDataFrame([(f"{stamp}\t{path}",)], "value string")
+    fill(path)
+    record = spark.createDataFrame([(f"{stamp}\t{path}",)], "value string")
     record.coalesce(1).write.mode("errorifexists").text(f"{base}/{name}/_commits/{stamp}")
     return path
 
 
+def commit(df: DataFrame, base: str, name: str, save: Callable[[DataFrameWriter, str], None]) -> str:
+    """Save ``df`` as a new version of ``name`` and commit it; return the version's path."""
+    return commit_version(df.sparkSession, base, name, lambda path: save(df.write.mode("errorifexists"), path))
+
+
 def write_committed(df: DataFrame, base: str, name: str) -> DataFrame:
     """Write ``df`` as a new version of ``name`` and commit it; return the committed table."""
     return df.sparkSession.read.parquet(commit(df, base, name, lambda writer, path: writer.parquet(path)))

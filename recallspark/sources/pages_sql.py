@@ -4,7 +4,8 @@ and the weekly counts, over views named after the landed tables."""
 from __future__ import annotations
 
 from recallspark.operators.cleaning import RECALLS_FROM_RAW_SQL
-from recallspark.operators.rollup import RECALL_EVENTS_FROM_RECALLS_SQL
+from recallspark.operators.rollup import RECALL_EVENTS_CTES_SQL, RECALL_EVENTS_FROM_RECALLS_SQL
+from recallspark.operators.summaries_sql import FAQ_MEGA_EVENTS_SQL, FAQ_OTHER_SHARE_SQL, FAQ_VOLUNTARY_SHARE_SQL, KPIS_SQL
 from recallspark.schemas import RAW_RECORD_FIELDS
 
 _RECORD_TYPE = "[{" + ", ".join(f'"{f}": "VARCHAR"' for f in RAW_RECORD_FIELDS) + "}]"
@@ -118,3 +119,24 @@ SELECT recall_number, (row_number() OVER w)::INTEGER AS version, status, classif
        timezone('UTC', valid_from) AS valid_from, timezone('UTC', lead(valid_from) OVER w) AS valid_to
 FROM marked WHERE changed WINDOW w AS (PARTITION BY recall_number ORDER BY tier, fetched)
 """
+
+RECALLED_UPCS_SQL = rf"""
+WITH recalls AS ({MERGE_REFRESH_PULL_SQL}),
+c AS (SELECT *, unnest(regexp_extract_all(product_description, '(?i)UPC[\s\x{{0B}}\x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}:#-]*([0-9](?:[ -]?[0-9])*)', 1)) AS code FROM recalls)
+SELECT DISTINCT replace(replace(code, ' ', ''), '-', '') AS upc, recall_number, recalling_firm, classification, status, recall_initiation_date
+FROM c WHERE length(replace(replace(code, ' ', ''), '-', '')) BETWEEN 8 AND 14
+"""
+
+
+def _figures_sql(merged: str, value: str) -> str:
+    """Headline figures over merged recalls, a row each."""
+    ctes = f"recalls AS ({merged}), recall_events AS ({RECALL_EVENTS_FROM_RECALLS_SQL})"
+    panels = [f"({sql.replace(RECALL_EVENTS_CTES_SQL, ctes)})" for sql in (KPIS_SQL, FAQ_OTHER_SHARE_SQL, FAQ_MEGA_EVENTS_SQL, FAQ_VOLUNTARY_SHARE_SQL)]
+    return f"UNPIVOT (SELECT COLUMNS(* EXCLUDE (date_min, date_max))::DOUBLE FROM {', '.join(panels)}) ON * INTO NAME figure VALUE {value}"
+
+
+PUBLISH_REFRESH_SQL = f"""
+SELECT figure, refreshed, previous
+FROM ({_figures_sql(MERGE_REFRESH_PULL_SQL, "refreshed")})
+JOIN ({_figures_sql(MERGE_REFRESH_PULL_SQL.replace("FROM recall_pages", "FROM (FROM recall_pages WHERE false)"), "previous")}) USING (figure)
+"""
