@@ -34,7 +34,9 @@ SMALL = 32
 BLOCK = 2048
 #: Sets up to this size are told apart by an eighth of their bitmap, folded onto itself.
 SHORT = 700
-SHINGLES, PAIRS, MAPS, CROWDS, SHORT_PAIRS = 0, 1, 2, 3, 4
+#: Sets up to this size can't link with any above SHORT, so their folded bitmap is all that is kept.
+NARROW = 3 * SHORT // 4
+SHINGLES, PAIRS, MAPS, CROWDS, SHORT_PAIRS, NARROW_MAPS = 0, 1, 2, 3, 4, 5
 MAP, FOLDED = np.dtype(f"V{BITS // 8}"), np.dtype(f"V{BITS // 64}")
 ROW = {"doc": np.int64, "other": np.int64, "size": np.uint32, "shingle": np.uint64, "map": MAP, "folded": FOLDED}
 
@@ -89,6 +91,12 @@ def fold(maps: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(np.ascontiguousarray(maps).view(np.uint8).reshape(-1, 8, BITS // 64), axis=1).view(FOLDED).ravel()
 
 
+def gather_maps(table: pa.Table) -> dict[str, np.ndarray]:
+    """Sizes and folded bitmaps of all documents, and whole ones of the first of them, which have more than NARROW shingles."""
+    wide, narrow = gather(table, MAPS, {k: ROW[k] for k in ("doc", "size", "map")}), gather(table, NARROW_MAPS, {k: ROW[k] for k in ("doc", "size", "folded")})
+    return {"map": wide["map"]} | {k: np.concatenate((own, narrow[k])) for k, own in (("doc", wide["doc"]), ("size", wide["size"]), ("folded", fold(wide["map"])))}
+
+
 def tiles_to_join(table: pa.Table) -> pa.Table:
     """Pairs of tiles, of the documents of two blocks, between which a link is possible."""
     own, low, high = (table[c].to_numpy() for c in ("own", "low", "high"))
@@ -186,7 +194,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             flags = np.zeros((len(doc), BITS), bool)
             flags[np.repeat(np.arange(len(doc)), size), (shingles % np.uint64(BITS)).astype(np.int64)] = True
             some = size > 0
-            yield scatter(slot_of(doc[some], n), {"doc": doc[some], "size": size[some].astype(np.uint32), "map": np.packbits(flags[some], axis=1).view(MAP).ravel()}, MAPS, names=ROW)
+            for kind, column, own in ((MAPS, "map", size > NARROW), (NARROW_MAPS, "folded", some & (size <= NARROW))):
+                bits = np.packbits(flags[own], axis=1).view(MAP).ravel()
+                yield scatter(slot_of(doc[own], n), {"doc": doc[own], "size": size[own].astype(np.uint32), column: bits if kind == MAPS else fold(bits)}, kind, names=ROW)
             # Of equal sets in a batch only the first is dealt out; the others are paired with it.
             content = SpanHash(shingles).of(first[:-1], first[1:])
             same = np.lexsort((doc, content))
@@ -203,13 +213,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             one = some & ~copy
             yield scatter(slot_of(content[one], n), {"doc": doc[one], "size": size[one].astype(np.uint32), "shingle": content[one]}, SHINGLES, names=ROW)
 
-    def kept(table: pa.Table, kind: int) -> Iterator[pa.RecordBatch]:
-        yield from table.filter(pc.equal(table["kind"], kind)).to_batches()
+    def kept(table: pa.Table, *kinds: int) -> Iterator[pa.RecordBatch]:
+        yield from table.filter(pc.is_in(table["kind"], pa.array(kinds, pa.int32()))).to_batches()
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (table := whole(batches)) is not None:
-            yield from kept(table, MAPS)
-            yield from kept(table, PAIRS)
+            yield from kept(table, MAPS, NARROW_MAPS, PAIRS)
             met = gather(table, SHINGLES, {k: ROW[k] for k in ("shingle", "doc", "size")})
             if len(met["doc"]):
                 a, b = proposals(**met)
@@ -225,14 +234,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Give each pair the bitmap of its first document and send it to the second."""
         if (table := whole(batches)) is not None:
-            yield from kept(table, MAPS)
-            maps, pairs = gather(table, MAPS, {k: ROW[k] for k in ("doc", "size", "map")}), gather(table, PAIRS, {k: ROW[k] for k in ("doc", "other")})
+            yield from kept(table, MAPS, NARROW_MAPS)
+            maps, pairs = gather_maps(table), gather(table, PAIRS, {k: ROW[k] for k in ("doc", "other")})
             a, b = distinct_pairs(pairs["doc"], pairs["other"])
             at = find(maps, a)
             size = maps["size"][at]
             for kind, some in ((SHORT_PAIRS, size <= SHORT), (PAIRS, size > SHORT)):
-                bits = {"folded": fold(maps["map"])[at[some]]} if kind == SHORT_PAIRS else {"map": maps["map"][at[some]]}
-                yield scatter(slot_of(b[some], n), {"doc": a[some], "other": b[some], "size": size[some]} | bits, kind, names=ROW)
+                column = "folded" if kind == SHORT_PAIRS else "map"
+                yield scatter(slot_of(b[some], n), {"doc": a[some], "other": b[some], "size": size[some], column: maps[column][at[some]]}, kind, names=ROW)
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Documents of crowded shingles, a row each."""
@@ -242,17 +251,18 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = gather(pa.Table.from_batches([batch]), MAPS, {k: ROW[k] for k in ("doc", "size", "map")})
-            folded = [x.tobytes() for x in fold(rows["map"])]
-            full = [x.tobytes() if size > SHORT else b"" for x, size in zip(rows["map"], rows["size"], strict=True)]
+            rows = gather_maps(pa.Table.from_batches([batch]))
+            folded = [x.tobytes() for x in rows["folded"]]
+            full = [x.tobytes() if size > SHORT else b"" for x, size in zip(rows["map"], rows["size"][: len(rows["map"])], strict=True)]
+            full += [b""] * (len(folded) - len(full))
             yield pa.RecordBatch.from_arrays([pa.array(rows["doc"]), pa.array(folded, pa.binary()), pa.array(full, pa.binary())], ["id", "folded", "map"])
 
     def missed(met: DataFrame, tiles: DataFrame) -> DataFrame:
         """Pairs a, b of tiles that a link may join and no proposal did."""
-        crowd = met.filter(F.col("kind") == CROWDS).mapInArrow(members, "id long, size long, shingle long").distinct()
+        crowd = met.filter(F.col("kind") == CROWDS).mapInArrow(members, "id long, size long, shingle long")
         crowd = crowd.join(tiles, "id", "left").select("id", "size", "shingle", F.coalesce("component", "id").alias("tile")).checkpoint()
         mixed = crowd.groupBy("shingle").agg(F.min("tile").alias("least"), F.max("tile").alias("most"), F.ceil(F.count("*") / BLOCK).alias("blocks")).filter("least < most")
-        maps = met.filter(F.col("kind") == MAPS).mapInArrow(bitmaps, "id long, folded binary, map binary").dropDuplicates(["id"])
+        maps = met.filter(F.col("kind").isin(MAPS, NARROW_MAPS)).mapInArrow(bitmaps, "id long, folded binary, map binary").dropDuplicates(["id"])
         # Each block of a shingle's documents meets each other block, and itself, in a group of its own.
         own = crowd.join(mixed, "shingle").withColumn("own", F.expr("pmod(xxhash64(id), blocks)")).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
         met_blocks = own.select("id", "shingle", "size", "tile", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).join(maps, "id")
@@ -261,10 +271,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs whose bitmaps do not rule out a link: each bit that differs is a shingle not shared."""
         if (table := whole(batches)) is not None:
-            maps = gather(table, MAPS, {k: ROW[k] for k in ("doc", "size", "map")})
-            for kind, column, own in ((SHORT_PAIRS, "folded", fold(maps["map"])), (PAIRS, "map", maps["map"])):
-                pairs = gather(table, kind, {k: ROW[k] for k in ("doc", "other", "size", column)})
+            maps = gather_maps(table)
+            for kind, column in ((SHORT_PAIRS, "folded"), (PAIRS, "map")):
+                pairs, own = gather(table, kind, {k: ROW[k] for k in ("doc", "other", "size", column)}), maps[column]
                 at = find(maps, pairs["other"])
+                # Without a whole bitmap the other set is too small for a link.
+                fit = at < len(own)
+                pairs, at = {k: v[fit] for k, v in pairs.items()}, at[fit]
                 bits = lambda m: np.ascontiguousarray(m).view(np.uint64).reshape(len(m), m.dtype.itemsize // 8)
                 most = most_common(pairs["size"], bits(pairs[column]), maps["size"][at], bits(own[at]))
                 fit = may_link(pairs["size"], maps["size"][at], most)
@@ -306,7 +319,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     tiles = ("doc", "tile", "size", "sent", "content", "shingles")
     met = dealt(given.mapInArrow(read, schema(ROW))).mapInArrow(propose, schema(ROW)).checkpoint()
-    edges = dealt(dealt(met).mapInArrow(attach, schema(ROW))).mapInArrow(bound, "a long, b long")
+    # Null-safe: else the column could hold no nulls, which Arrow counts as another schema than that of new rows.
+    edges = dealt(dealt(met.filter(~F.col("kind").eqNullSafe(CROWDS))).mapInArrow(attach, schema(ROW))).mapInArrow(bound, "a long, b long")
     joined = components(edges)
     more = missed(met, joined).checkpoint()
     if not more.isEmpty():
