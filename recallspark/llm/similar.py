@@ -29,9 +29,10 @@ SHINGLE = 5
 #: Wide enough to tell texts of some 10,000 words apart; the empty bytes of short ones compress away.
 BITS = 8192
 #: Groups up to this size are proposed pair by pair; larger ones first by neighbours and a common
-#: member, and then, between tiles, in blocks of about BLOCK documents.
+#: member, and then, between tiles, in blocks of about BLOCK documents. A document is sent once for
+#: each block of its group; two blocks take some 20 MB of a task's memory.
 SMALL = 32
-BLOCK = 2048
+BLOCK = 8192
 #: Sets up to this size are told apart by an eighth of their bitmap, folded onto itself.
 SHORT = 700
 #: Sets up to this size can't link with any above SHORT, so their folded bitmap is all that is kept.

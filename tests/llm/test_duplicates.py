@@ -104,3 +104,14 @@ def test_copies_among_many_texts_with_the_same_beginning(spark):
 @pytest.mark.parametrize("job", [remove_repeated_words, remove_repeated_bytes, similar_groups])
 def test_empty_table(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_sets_of_bordering_sizes_link(spark):
+    # Each second text is the beginning of the first; 701 and 526 shingles lie on either side of the bitmaps' widths.
+    sizes = [(701, 526), (701, 525), (933, 700), (934, 700), (700, 525)]
+    text = lambda pair, shingles: " ".join(f"w{pair}x{k}" for k in range(shingles + 4))
+    rows = [(2 * pair + second, text(pair, size)) for pair, both in enumerate(sizes) for second, size in enumerate(both)]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    linked = [100 * b >= 75 * a for a, b in sizes]
+    assert found == {2 * pair + second: (size, 2 * pair + (second and not linked[pair])) for pair, both in enumerate(sizes) for second, size in enumerate(both)}
+    assert linked == [True, False, True, False, True]
