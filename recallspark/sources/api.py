@@ -22,6 +22,8 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -134,21 +136,27 @@ def pull_pages(spark: SparkSession, out_dir: str, fetch: Fetcher, source_url: st
         plan = write_committed(spark.createDataFrame([(*r, *about) for r in everything + ranges], PLAN).coalesce(1), out_dir, "plan")
     skips = F.explode(F.sequence(F.lit(0).cast("long"), F.col("total") - 1, F.lit(page_size).cast("long")))
     wanted = plan.filter("start is not null and total > 0").select("start", "end", skips.alias("skip"), F.lit(page_size).alias("limit"))
-    tried: dict[tuple, int] = {}
-    while missing := missing_pages(wanted, landed_pages(spark, out_dir)).orderBy("start", "skip").limit(wave).collect():
-        for request in missing:
-            tried[request] = tried.get(request, 0) + 1
+    name = F.format_string("%s-%s_page_%06d.json", "start", "end", "skip")
+    # The requests of all missing pages, a short row for each page; after a wave only its own responses are read.
+    missing = missing_pages(wanted, landed_pages(spark, out_dir)).orderBy("start", "skip").collect()
+    tried: Counter[tuple] = Counter()
+    while missing:
+        requests, missing = missing[:wave], missing[wave:]
+        tried.update(requests)
+        for request in requests:
             if tried[request] > ATTEMPTS:
                 raise RuntimeError("unreadable page for initiation dates {} to {} at offset {}".format(*request))
-        name = F.format_string("%s-%s_page_%06d.json", "start", "end", "skip")
-        fetch(spark.createDataFrame(missing, REQUEST)).withColumn("page_name", name).write.mode("append").parquet(f"{out_dir}/pages")
-        refuse_errors(spark.read.parquet(f"{out_dir}/pages").join(spark.createDataFrame(missing, REQUEST), ["start", "end", "skip"], "left_semi").join(
-            landed_pages(spark, out_dir), ["start", "end", "skip"], "left_anti"))
+        folder = f"{out_dir}/pages/{uuid.uuid4().hex}"
+        fetch(spark.createDataFrame(requests, REQUEST)).withColumn("page_name", name).write.parquet(folder)
+        responses = spark.read.parquet(folder)
+        refuse_errors(responses)
+        landed = {tuple(r) for r in responses.filter(is_landed()).select("start", "end", "skip").collect()}
+        missing = [r for r in requests if r[:3] not in landed] + missing
     pages = landed_pages(spark, out_dir)
     if read_committed(spark, out_dir, "manifest") is None:
-        write_committed(pages.select("page_name", result_count().cast("long").alias("records"), "fetched_at"), out_dir, "manifest_pages")
+        listed = write_committed(pages.select("page_name", result_count().cast("long").alias("records"), "fetched_at"), out_dir, "manifest_pages")
         manifest = plan.filter("start is null").select("source_url", "pulled_at", F.col("total").alias("total_reported_by_api"), F.array("first_year", "last_year").alias("years_covered"))
-        write_committed(manifest.withColumn("pages", F.lit(pages.count())), out_dir, "manifest")
+        write_committed(manifest.withColumn("pages", F.lit(listed.count())), out_dir, "manifest")
     return pages
 
 
@@ -160,6 +168,6 @@ def landed_pages(spark: SparkSession, out_dir: str) -> DataFrame:
     """The landed responses that settle their request."""
     columns = ["page_name", "start", "end", "skip", "fetched_at", "body"]
     try:
-        return spark.read.parquet(f"{out_dir}/pages").filter(is_landed()).select(columns)
+        return spark.read.option("recursiveFileLookup", "true").parquet(f"{out_dir}/pages").filter(is_landed()).select(columns)
     except AnalysisException:
         return spark.createDataFrame([], f"page_name string, {RESPONSE}").select(columns)

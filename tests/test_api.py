@@ -99,6 +99,15 @@ def test_a_stop_before_the_manifest_leaves_a_pull_that_can_go_on(spark, scratch,
     assert read_committed(spark, scratch, "manifest").first()["pages"] == 2
 
 
+def test_landed_pages_are_not_read_again_for_each_wave(spark, scratch, monkeypatch):
+    import recallspark.sources.api as api_module
+
+    reads, read = [], api_module.landed_pages
+    monkeypatch.setattr(api_module, "landed_pages", lambda *a: reads.append(a) or read(*a))
+    assert sum(pull(spark, scratch, Api(spark, ["20200101"] * 6), wave=1).values()) == 6
+    assert len(reads) == 2
+
+
 def test_halves_leave_no_gap():
     assert halves("20200101", "20200102") == [("20200101", "20200101"), ("20200102", "20200102")]
     assert halves("20200228", "20200301") == [("20200228", "20200229"), ("20200301", "20200301")]
