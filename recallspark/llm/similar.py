@@ -3,11 +3,13 @@
 Two documents with a Jaccard index of at least 0.75 share one of the least
 hashes of their shingle sets (the first quarter and one more), so documents
 meet where such a hash leads them. There they are set in order of size: only
-neighbours whose sizes allow a link are proposed, and bitmaps of their hashed
-shingles bound the overlap from above. Documents that remain connected form a
-tile. Where many documents share a hash, those of different tiles are then all
-held against each other, a block of them at a time. In its tile each document's sorted set is intersected exactly with those
-of compatible size until its whole group is found.
+neighbours whose sizes allow a link are proposed. Linked documents share many of
+their low hashes, so those that share too few go no further; bitmaps of the
+others' hashed shingles bound the overlap from above. Documents that remain
+connected form a tile. Where many documents share a hash, those of different
+tiles that hold enough such hashes are then all held against each other, a block
+of them at a time. In its tile each document's sorted set is intersected exactly
+with those of compatible size until its whole group is found.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallspark.llm.hashing import SpanHash, find_words, mix, text_batches
@@ -37,9 +39,11 @@ BLOCK = 8192
 SHORT = 700
 #: Sets up to this size can't link with any above SHORT, so their folded bitmap is all that is kept.
 NARROW = 3 * SHORT // 4
-SHINGLES, PAIRS, MAPS, CROWDS, SHORT_PAIRS, NARROW_MAPS = 0, 1, 2, 3, 4, 5
+#: Every set is dealt out by all of its hashes below this, a quarter of them all.
+LOW = np.uint64(2**62)
+SHINGLES, PAIRS, MAPS, CROWDS, SHORT_PAIRS, NARROW_MAPS, HELD = 0, 1, 2, 3, 4, 5, 6
 MAP, FOLDED = np.dtype(f"V{BITS // 8}"), np.dtype(f"V{BITS // 64}")
-ROW = {"doc": np.int64, "other": np.int64, "size": np.uint32, "shingle": np.uint64, "map": MAP, "folded": FOLDED}
+ROW = {"doc": np.int64, "other": np.int64, "size": np.uint32, "shingle": np.uint64, "map": MAP, "folded": FOLDED, "below": np.uint32, "shared": np.uint32}
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,8 +65,15 @@ def may_link(a: np.ndarray, b: np.ndarray, common: np.ndarray | None = None) ->
     return 7 * (np.minimum(a, b) if common is None else common) >= 3 * (a + b)
 
 
-def proposals(shingle: np.ndarray, doc: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of documents to compare, of those that share a shingle."""
+def least_shared(below: np.ndarray, size: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many hashes below LOW a set, which has so many of them, shares at least with one of another size that it is linked with."""
+    below, size, other = (np.asarray(x).astype(np.int64) for x in (below, size, other))
+    return below - size - (-3 * (size + other) // 7)
+
+
+def proposals(shingle: np.ndarray, doc: np.ndarray, size: np.ndarray) -> dict[str, np.ndarray]:
+    """Pairs of documents to compare, of those that share a shingle: the smaller set, the other one and
+    its size, and how many shingles they share that are not crowded."""
     order = np.lexsort((doc, size, shingle))
     shingle, doc, size = shingle[order], doc[order], size[order]
     at = heads(shingle)
@@ -77,8 +88,20 @@ def proposals(shingle: np.ndarray, doc: np.ndarray, size: np.ndarray) -> tuple[n
         pairs.append((left, left + step))
     a, b = (np.concatenate(x) for x in zip(*pairs, strict=True))
     fit = may_link(size[a], size[b]) & (doc[a] != doc[b])
-    a, b = doc[a[fit]], doc[b[fit]]
-    return distinct_pairs(np.minimum(a, b), np.maximum(a, b))
+    a, b = a[fit], b[fit]
+    turn = (size[a] > size[b]) | ((size[a] == size[b]) & (doc[a] > doc[b]))
+    a, b = np.where(turn, b, a), np.where(turn, a, b)
+    return summed_pairs(doc[a], doc[b], size[b], (members[a] <= SMALL).astype(np.uint32))
+
+
+def summed_pairs(doc: np.ndarray, other: np.ndarray, size: np.ndarray, shared: np.ndarray) -> dict[str, np.ndarray]:
+    """Each pair once, with all that it shares."""
+    order = np.lexsort((other, doc))
+    doc, other, size, shared = doc[order], other[order], size[order], shared[order]
+    if len(doc):
+        at = heads(doc, other)
+        doc, other, size, shared = doc[at], other[at], size[at], np.add.reduceat(shared, at, dtype=np.uint32)
+    return {"doc": doc, "other": other, "size": size, "shared": shared}
 
 
 def most_common(size: np.ndarray, bits: np.ndarray, other_size: np.ndarray, other_bits: np.ndarray) -> np.ndarray:
@@ -94,8 +117,28 @@ def fold(maps: np.ndarray) -> np.ndarray:
 
 def gather_maps(table: pa.Table) -> dict[str, np.ndarray]:
     """Sizes and folded bitmaps of all documents, and whole ones of the first of them, which have more than NARROW shingles."""
-    wide, narrow = gather(table, MAPS, {k: ROW[k] for k in ("doc", "size", "map")}), gather(table, NARROW_MAPS, {k: ROW[k] for k in ("doc", "size", "folded")})
-    return {"map": wide["map"]} | {k: np.concatenate((own, narrow[k])) for k, own in (("doc", wide["doc"]), ("size", wide["size"]), ("folded", fold(wide["map"])))}
+    wide, narrow = gather(table, MAPS, {k: ROW[k] for k in ("doc", "size", "below", "map")}), gather(table, NARROW_MAPS, {k: ROW[k] for k in ("doc", "size", "below", "folded")})
+    return {"map": wide["map"]} | {k: np.concatenate((own, narrow[k])) for k, own in (("doc", wide["doc"]), ("size", wide["size"]), ("below", wide["below"]), ("folded", fold(wide["map"])))}
+
+
+def may_meet(table: pa.Table) -> pa.Table:
+    """Those documents of two blocks that hold enough crowded shingles for a link with one of another tile over these alone.
+
+    Two linked documents need to meet at the first such shingle only, so ``held`` counts from this one on.
+    ``members`` is the same for equal blocks, which many shingles of one passage have."""
+    table = table.sort_by("size")
+    own, low, high, tile, size, below, held = (table[c].to_numpy() for c in ("own", "low", "high", "tile", "size", "below", "held"))
+    some = np.zeros(len(own), bool)
+    # The smaller set of a pair needs the most.
+    for k in np.flatnonzero(held >= least_shared(below, size, size)):
+        near = slice(*np.searchsorted(size, (size[k], 4 * size[k] // 3 + 1)))
+        least = np.maximum(least_shared(below[k], size[k], size[near]), least_shared(below[near], size[near], size[k]))
+        found = (tile[near] != tile[k]) & ((own[near] != own[k]) | (low[near] == high[near])) & (np.minimum(held[near], held[k]) >= least)
+        some[near] |= found
+        some[k] |= found.any()
+    id, second = table["id"].to_numpy()[some], (own != low)[some]
+    members = np.full(len(id), mix(2 * id.astype(np.uint64) + second).sum(dtype=np.uint64)).view(np.int64)
+    return pa.table({"members": members, "id": id, "size": size[some], "tile": tile[some], "own": second.astype(np.int64), "low": np.zeros(len(id), np.int64), "high": (low != high)[some].astype(np.int64)})
 
 
 def tiles_to_join(table: pa.Table) -> pa.Table:
@@ -195,9 +238,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             flags = np.zeros((len(doc), BITS), bool)
             flags[np.repeat(np.arange(len(doc)), size), (shingles % np.uint64(BITS)).astype(np.int64)] = True
             some = size > 0
+            below = np.diff(np.append(0, np.cumsum(shingles < LOW))[first])
             for kind, column, own in ((MAPS, "map", size > NARROW), (NARROW_MAPS, "folded", some & (size <= NARROW))):
                 bits = np.packbits(flags[own], axis=1).view(MAP).ravel()
-                yield scatter(slot_of(doc[own], n), {"doc": doc[own], "size": size[own].astype(np.uint32), column: bits if kind == MAPS else fold(bits)}, kind, names=ROW)
+                yield scatter(slot_of(doc[own], n), {"doc": doc[own], "size": size[own].astype(np.uint32), "below": below[own].astype(np.uint32), column: bits if kind == MAPS else fold(bits)}, kind, names=ROW)
             # Of equal sets in a batch only the first is dealt out; the others are paired with it.
             content = SpanHash(shingles).of(first[:-1], first[1:])
             same = np.lexsort((doc, content))
@@ -206,8 +250,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             leader[same] = np.repeat(same[at], np.diff(np.append(at, len(same))))
             copy = some & (leader != np.arange(len(doc)))
             a, b = np.minimum(doc[leader[copy]], doc[copy]), np.maximum(doc[leader[copy]], doc[copy])
-            yield scatter(slot_of(a, n), {"doc": a, "other": b}, PAIRS, names=ROW)
-            prefix = np.where(some & ~copy, size - (3 * size + 3) // 4 + 1, 0)
+            whole_set = size[copy].astype(np.uint32)
+            yield scatter(slot_of(a, n), {"doc": a, "other": b, "size": whole_set, "shared": whole_set}, PAIRS, names=ROW)
+            prefix = np.where(some & ~copy, np.maximum(size - (3 * size + 3) // 4 + 1, below), 0)
             yield scatter(slot_of(shingles[runs(first[:-1], prefix)], n), {"doc": np.repeat(doc, prefix), "size": np.repeat(size, prefix).astype(np.uint32), "shingle": shingles[runs(first[:-1], prefix)]},
                           SHINGLES, names=ROW)
             # Equal sets of different batches meet under the hash of the whole set.
@@ -222,23 +267,30 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield from kept(table, MAPS, NARROW_MAPS, PAIRS)
             met = gather(table, SHINGLES, {k: ROW[k] for k in ("shingle", "doc", "size")})
             if len(met["doc"]):
-                a, b = proposals(**met)
-                yield scatter(slot_of(a, n), {"doc": a, "other": b}, PAIRS, names=ROW)
+                pairs = proposals(**met)
+                yield scatter(slot_of(pairs["doc"], n), pairs, PAIRS, names=ROW)
                 _, group, count = np.unique(met["shingle"], return_inverse=True, return_counts=True)
                 crowd = {k: v[count[group] > SMALL] for k, v in met.items()}
+                crowd["shared"] = count[group][count[group] > SMALL].astype(np.uint32)
                 yield scatter(slot_of(crowd["doc"], n), crowd, CROWDS, names=ROW)
+                doc, held = np.unique(crowd["doc"], return_counts=True)
+                yield scatter(slot_of(doc, n), {"doc": doc, "shared": held.astype(np.uint32)}, HELD, names=ROW)
 
     def find(maps: dict[str, np.ndarray], doc: np.ndarray) -> np.ndarray:
         order = np.argsort(maps["doc"])
         return order[np.searchsorted(maps["doc"][order], doc)]
 
     def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Give each pair the bitmap of its first document and send it to the second."""
+        """Give each pair that shares enough the bitmap of its first document and send it to the second."""
         if (table := whole(batches)) is not None:
             yield from kept(table, MAPS, NARROW_MAPS)
-            maps, pairs = gather_maps(table), gather(table, PAIRS, {k: ROW[k] for k in ("doc", "other")})
-            a, b = distinct_pairs(pairs["doc"], pairs["other"])
-            at = find(maps, a)
+            maps, crowded = gather_maps(table), gather(table, HELD, {k: ROW[k] for k in ("doc", "shared")})
+            pairs = summed_pairs(**gather(table, PAIRS, {k: ROW[k] for k in ("doc", "other", "size", "shared")}))
+            held = np.bincount(find(maps, crowded["doc"]), crowded["shared"], len(maps["doc"])).astype(np.int64)
+            at = find(maps, pairs["doc"])
+            # Any crowded shingle of the first may be the other's too.
+            fit = pairs["shared"] + held[at] >= least_shared(maps["below"][at], maps["size"][at], pairs["size"])
+            a, b, at = pairs["doc"][fit], pairs["other"][fit], at[fit]
             size = maps["size"][at]
             for kind, some in ((SHORT_PAIRS, size <= SHORT), (PAIRS, size > SHORT)):
                 column = "folded" if kind == SHORT_PAIRS else "map"
@@ -247,8 +299,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Documents of crowded shingles, a row each."""
         for batch in batches:
-            rows = gather(pa.Table.from_batches([batch]), CROWDS, {k: ROW[k] for k in ("doc", "size", "shingle")})
-            yield pa.RecordBatch.from_arrays([pa.array(rows["doc"]), pa.array(rows["size"].astype(np.int64)), pa.array(rows["shingle"].view(np.int64))], ["id", "size", "shingle"])
+            rows = gather(pa.Table.from_batches([batch]), CROWDS, {k: ROW[k] for k in ("doc", "size", "shingle", "shared")})
+            yield pa.RecordBatch.from_arrays([pa.array(rows["doc"]), pa.array(rows["size"].astype(np.int64)), pa.array(rows["shingle"].view(np.int64)), pa.array(rows["shared"].astype(np.int64))],
+                                             ["id", "size", "shingle", "crowd"])
 
     def bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -258,16 +311,29 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             full += [b""] * (len(folded) - len(full))
             yield pa.RecordBatch.from_arrays([pa.array(rows["doc"]), pa.array(folded, pa.binary()), pa.array(full, pa.binary())], ["id", "folded", "map"])
 
+    def low_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [gather(pa.Table.from_batches([batch]), kind, {k: ROW[k] for k in ("doc", "below")}) for kind in (MAPS, NARROW_MAPS)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([x[k] for x in rows]).astype(np.int64)) for k in ("doc", "below")], ["id", "below"])
+
     def missed(met: DataFrame, tiles: DataFrame) -> DataFrame:
         """Pairs a, b of tiles that a link may join and no proposal did."""
-        crowd = met.filter(F.col("kind") == CROWDS).mapInArrow(members, "id long, size long, shingle long")
-        crowd = crowd.join(tiles, "id", "left").select("id", "size", "shingle", F.coalesce("component", "id").alias("tile")).checkpoint()
+        crowd = met.filter(F.col("kind") == CROWDS).mapInArrow(members, "id long, size long, shingle long, crowd long")
+        texts = met.filter(F.col("kind").isin(MAPS, NARROW_MAPS))
+        below = texts.mapInArrow(low_hashes, "id long, below long").groupBy("id").agg(F.min("below").alias("below"))
+        # Counted from the most crowded shingle back, so that documents meet where fewer others do.
+        held = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("crowd"), "shingle")).alias("held")
+        crowd = crowd.join(tiles, "id", "left").join(below, "id").select("id", "size", "shingle", F.coalesce("component", "id").alias("tile"), "below", held).checkpoint()
         mixed = crowd.groupBy("shingle").agg(F.min("tile").alias("least"), F.max("tile").alias("most"), F.ceil(F.count("*") / BLOCK).alias("blocks")).filter("least < most")
-        maps = met.filter(F.col("kind").isin(MAPS, NARROW_MAPS)).mapInArrow(bitmaps, "id long, folded binary, map binary").dropDuplicates(["id"])
+        maps = texts.mapInArrow(bitmaps, "id long, folded binary, map binary").dropDuplicates(["id"])
         # Each block of a shingle's documents meets each other block, and itself, in a group of its own.
         own = crowd.join(mixed, "shingle").withColumn("own", F.expr("pmod(xxhash64(id), blocks)")).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-        met_blocks = own.select("id", "shingle", "size", "tile", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).join(maps, "id")
-        return met_blocks.groupBy("shingle", "low", "high").applyInArrow(tiles_to_join, "a long, b long").distinct()
+        blocks = own.select("id", "shingle", "size", "tile", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "below", "held")
+        # Blocks are small for the work they take, so their number of tasks is set, not fitted to their size.
+        blocks = blocks.repartition(n, "shingle", "low", "high")
+        # Most documents of a crowd share a few lines only: their bitmaps are not sent.
+        near = blocks.groupBy("shingle", "low", "high").applyInArrow(may_meet, "members long, id long, size long, tile long, own long, low long, high long").dropDuplicates(["members", "id"])
+        return near.join(maps, "id").groupBy("members").applyInArrow(tiles_to_join, "a long, b long").distinct()
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs whose bitmaps do not rule out a link: each bit that differs is a shingle not shared."""

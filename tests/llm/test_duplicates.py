@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from recallspark.llm.similar import similar_groups
+from recallspark.llm.similar import LOW, least_shared, may_link, may_meet, similar_groups
 from recallspark.llm.substrings import remove_repeated_words
 from recallspark.llm.suffixes import remove_repeated_bytes, suffix_array
 from tests.llm.rows import SCHEMA, documents
@@ -115,3 +116,43 @@ def test_sets_of_bordering_sizes_link(spark):
     linked = [100 * b >= 75 * a for a, b in sizes]
     assert found == {2 * pair + second: (size, 2 * pair + (second and not linked[pair])) for pair, both in enumerate(sizes) for second, size in enumerate(both)}
     assert linked == [True, False, True, False, True]
+
+
+def test_linked_sets_share_enough_low_hashes():
+    rng = np.random.default_rng(2)
+    seen = 0
+    for _ in range(2000):
+        hashes = rng.integers(0, 2**64, rng.integers(2, 60), np.uint64)
+        a, b = (set(hashes[rng.random(len(hashes)) < rng.choice([0.8, 0.9, 1])].tolist()) for _ in range(2))
+        low = lambda x: sum(h < int(LOW) for h in x)
+        if a and b and may_link(np.array(len(a)), np.array(len(b)), np.array(len(a & b))):
+            seen += 1
+            assert low(a & b) >= least_shared(low(a), len(a), len(b))
+    assert seen > 500
+
+
+def test_documents_with_one_line_in_common_do_not_meet():
+    n = 100
+    crowd = lambda held: pa.table({"id": range(n), "size": [300] * n, "tile": range(n), "own": [0] * n, "low": [0] * n, "high": [0] * n, "below": [75] * n, "held": [held] * n})
+    assert may_meet(crowd(5)).num_rows == 0
+    assert may_meet(crowd(60))["id"].to_pylist() == list(range(n))
+
+
+def test_links_among_texts_made_of_the_same_passages(spark):
+    rng = np.random.default_rng(3)
+    # Made-up passages: each stands in far more texts than are compared pair by pair.
+    passages = [" ".join(f"p{k}w{i}" for i in range(rng.integers(5, 30))) for k in range(24)]
+    rows = [(d, " ".join(passages[k] for k in np.flatnonzero(rng.random(24) < rng.choice([0.5, 0.8, 0.9])))) for d in range(400)]
+    words = [r[1].split() for r in rows]
+    names = {}
+    held = np.zeros((len(rows), 20000), np.float32)
+    for d, own in enumerate(words):
+        held[d, [names.setdefault(tuple(own[i : i + 5]), len(names)) for i in range(len(own) - 4)]] = 1
+    common, size = held @ held.T, held.sum(axis=1)
+    link = 100 * common >= 75 * (size[:, None] + size - common)
+    group = np.arange(len(rows))
+    while (least := np.where(link, group, len(rows)).min(axis=1)).tolist() != group.tolist():
+        group = least
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()}
+    assert found == {d: (size[d], group[d]) for d in range(len(rows))}
+    assert 20 < len(set(group.tolist())) < 390
