@@ -329,8 +329,6 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         # Each block of a shingle's documents meets each other block, and itself, in a group of its own.
         own = crowd.join(mixed, "shingle").withColumn("own", F.expr("pmod(xxhash64(id), blocks)")).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
         blocks = own.select("id", "shingle", "size", "tile", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "below", "held")
-        # Blocks are small for the work they take, so their number of tasks is set, not fitted to their size.
-        blocks = blocks.repartition(n, "shingle", "low", "high")
         # Most documents of a crowd share a few lines only: their bitmaps are not sent.
         near = blocks.groupBy("shingle", "low", "high").applyInArrow(may_meet, "members long, id long, size long, tile long, own long, low long, high long").dropDuplicates(["members", "id"])
         return near.join(maps, "id").groupBy("members").applyInArrow(tiles_to_join, "a long, b long").distinct()
